@@ -79,8 +79,9 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     """
     pr = dim_products.select(F.col("product_number").alias("_pr_number"), "product_key")
     cu = dim_customers.select(F.col("customer_id").alias("_cu_id"), "customer_key")
-    joined = lookup_join(sales, pr, "sls_prd_key", "_pr_number")
-    joined = lookup_join(joined, cu, "sls_cust_id", "_cu_id")
+    salt = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_quantity"]
+    joined = lookup_join(sales, pr, "sls_prd_key", "_pr_number", salt_cols=salt)
+    joined = lookup_join(joined, cu, "sls_cust_id", "_cu_id", salt_cols=salt)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

@@ -1,28 +1,3 @@
--- Versions whose category id is NOT IN the sales product keys, with split
--- keys, filled cost, decoded line and intervals rebuilt per original key
--- (equal starts: the largest id carries the interval to the next start).
-WITH shaped AS (
-    SELECT prd_id,
-           replace(substr(prd_key, 1, 5), '-', '_') AS cat_id,
-           substr(prd_key, 7) AS product_key,
-           prd_key AS source_key,
-           prd_nm,
-           CAST(coalesce(prd_cost, 0) AS INTEGER) AS prd_cost,
-           CASE upper(trim(prd_line, ' '))
-               WHEN 'M' THEN 'Mountain' WHEN 'R' THEN 'Road' WHEN 'S' THEN 'Other Sales' WHEN 'T' THEN 'Touring'
-               ELSE 'N/A' END AS prd_line,
-           prd_start_dt
-    FROM crm_prd_info
-    WHERE replace(substr(prd_key, 1, 5), '-', '_') NOT IN (SELECT sls_prd_key FROM crm_sales_details)
-)
-SELECT prd_id,
-       cat_id,
-       product_key AS prd_key,
-       prd_nm,
-       prd_cost,
-       prd_line,
-       prd_start_dt,
-       CAST(lead(prd_start_dt) OVER (PARTITION BY source_key ORDER BY prd_start_dt ASC NULLS LAST, prd_id ASC) - 1
-            AS DATE) AS prd_end_dt,
-       CAST(NULL AS TIMESTAMP) AS dwh_create_date
-FROM shaped
+-- Silver product versions (see silver_product_history).
+SELECT prd_id, cat_id, prd_key, prd_nm, prd_cost, prd_line, prd_start_dt, prd_end_dt, dwh_create_date
+FROM {{silver_product_history}} h

@@ -104,5 +104,20 @@ def struct_type(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+def column_specs(ddl: str) -> list[tuple[str, str]]:
+    """``(name, type)`` pairs of a DDL column list, without a Spark session."""
+    specs, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch == "(":
+            depth += 1
+        elif ch == ")":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            name, dtype = ddl[start:i].strip().split(None, 1)
+            specs.append((name, dtype.strip()))
+            start = i + 1
+    return specs
+
+
 def column_names(ddl: str) -> list[str]:
-    return [f.name for f in struct_type(ddl).fields]
+    return [name for name, _ in column_specs(ddl)]
