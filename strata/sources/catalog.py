@@ -48,7 +48,7 @@ def new_location(spark: SparkSession, table: str, run_id: str | None = None) ->
     return f"{warehouse_root(spark)}/_data/{namespace}/{name}/{run_id or new_run_id()}"
 
 
-def _point_table(spark: SparkSession, table: str, location: str, schema: StructType) -> None:
+def point_table(spark: SparkSession, table: str, location: str, schema: StructType) -> None:
     if spark.catalog.tableExists(table):
         current = spark.table(table).schema
         same = [(f.name, f.dataType.simpleString()) for f in current.fields] == [
@@ -74,7 +74,7 @@ def full_refresh(df: DataFrame, table: str, run_id: str | None = None) -> int:
     ensure_namespaces(spark, table.split(".")[0])
     location = new_location(spark, table, run_id)
     df.write.mode("errorifexists").parquet(location)
-    _point_table(spark, table, location, df.schema)
+    point_table(spark, table, location, df.schema)
     return spark.read.parquet(location).count()
 
 
@@ -99,7 +99,7 @@ def create_empty_table(spark: SparkSession, table: str, schema: str | StructType
     location = new_location(spark, table, run_id)
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    _point_table(spark, table, location, schema)
+    point_table(spark, table, location, schema)
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
