@@ -80,7 +80,7 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
                 right_cols: Sequence[str] | None = None, salt_cols: Sequence[str] | None = None,
                 salt_buckets: int = 32,
                 sample_fraction: float = 0.01, hot_rows: int = 200_000,
-                max_hot_keys: int = 10_000) -> DataFrame:
+                max_hot_keys: int = 10_000, hot: DataFrame | None = None) -> DataFrame:
     """Left join ``left`` to ``right`` on ``left_key = right_key``.
 
     Returns every left column plus ``right_cols`` (default: all right
@@ -88,11 +88,15 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     multiply rows.  Hot and NULL left keys are salted (see module doc) by
     a hash of ``salt_cols`` (default: all left columns); naming a few
     plain columns keeps computed ones unevaluated when a reader does not
-    need them.
+    need them.  ``hot`` may pass the hot keys (as returned by ``hot_keys``)
+    computed once from a base table, which saves sampling the output of an
+    earlier join when lookups are chained.
     """
     if right_cols is None:
         right_cols = [c for c in right.columns if c != right_key]
-    hot = F.broadcast(hot_keys(left, left_key, sample_fraction, hot_rows, max_hot_keys))
+    if hot is None:
+        hot = hot_keys(left, left_key, sample_fraction, hot_rows, max_hot_keys)
+    hot = F.broadcast(hot)
 
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_cols or left.columns)])
     salted_left = (

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
-from strata.operators.joins import lookup_join
+from strata.operators.joins import hot_keys, lookup_join
 from strata.operators.latest import current_rows
 from strata.operators.numbering import asc, surrogate_key
 from strata.plans.silver import build_silver
@@ -35,8 +35,9 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
     ca = demographics.select(F.col("cid").alias("_ca_cid"), F.col("bdate").alias("_ca_bdate"),
                              F.col("gen").alias("_ca_gen"))
     la = locations.select(F.col("cid").alias("_la_cid"), F.col("cntry").alias("_la_cntry"))
-    joined = lookup_join(customers, ca, "cst_key", "_ca_cid")
-    joined = lookup_join(joined, la, "cst_key", "_la_cid")
+    hot = hot_keys(customers, "cst_key")
+    joined = lookup_join(customers, ca, "cst_key", "_ca_cid", hot=hot)
+    joined = lookup_join(joined, la, "cst_key", "_la_cid", hot=hot)
     shaped = joined.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -80,8 +81,10 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     pr = dim_products.select(F.col("product_number").alias("_pr_number"), "product_key")
     cu = dim_customers.select(F.col("customer_id").alias("_cu_id"), "customer_key")
     salt = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_quantity"]
-    joined = lookup_join(sales, pr, "sls_prd_key", "_pr_number", salt_cols=salt)
-    joined = lookup_join(joined, cu, "sls_cust_id", "_cu_id", salt_cols=salt)
+    hot_products = hot_keys(sales, "sls_prd_key")
+    hot_customers = hot_keys(sales, "sls_cust_id")
+    joined = lookup_join(sales, pr, "sls_prd_key", "_pr_number", salt_cols=salt, hot=hot_products)
+    joined = lookup_join(joined, cu, "sls_cust_id", "_cu_id", salt_cols=salt, hot=hot_customers)
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

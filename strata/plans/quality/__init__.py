@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
 from strata.operators.aggregates import distinct_values, key_violations
-from strata.operators.joins import anti_join, lookup_join, not_in
+from strata.operators.joins import anti_join, hot_keys, lookup_join, not_in
 from strata.operators.latest import keep_latest, lookup_by_key
 from strata.operators.numbering import rank_versions
 from strata.plans.gold import build_gold
@@ -357,8 +357,10 @@ def check_fact_orphan_keys(silver_sales: DataFrame, dim_products: DataFrame, dim
     products = dim_products.select(F.col("product_number").alias("_pn")).distinct().withColumn("_has_p", F.lit(True))
     customers = dim_customers.select(F.col("customer_id").alias("_ci")).distinct().withColumn("_has_c", F.lit(True))
     salt = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_quantity"]
-    looked = lookup_join(silver_sales, products, "sls_prd_key", "_pn", salt_cols=salt)
-    looked = lookup_join(looked, customers, "sls_cust_id", "_ci", salt_cols=salt)
+    looked = lookup_join(silver_sales, products, "sls_prd_key", "_pn", salt_cols=salt,
+                         hot=hot_keys(silver_sales, "sls_prd_key"))
+    looked = lookup_join(looked, customers, "sls_cust_id", "_ci", salt_cols=salt,
+                         hot=hot_keys(silver_sales, "sls_cust_id"))
     return looked.select(
         F.col("sls_ord_num").alias("order_number"),
         "sls_prd_key",
