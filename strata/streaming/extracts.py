@@ -1,7 +1,7 @@
 """Streaming ingest of CSV deliveries held as lines of text.
 
 Lines arrive as a stream.  Each micro-batch is staged, then every file
-that is complete and not yet judged is typed and judged exactly as the
+that is complete and not yet assessed is typed and assessed exactly as the
 batch bronze load does: a file with a bad line loads nothing, its bad
 lines go to the quarantine, and a report row records each file.
 
@@ -13,8 +13,8 @@ Exactly once without rewriting anything: every attempt writes its
 outputs into folders named by a fresh attempt id and, last, a small
 commit marker.  Readers only see attempts with a marker (for staged
 batches, the newest marker per batch id).  A batch replayed after a stop
-therefore neither loses nor duplicates a file, and files judged by a
-committed attempt are never judged again.
+therefore neither loses nor duplicates a file, and files assessed by a
+committed attempt are never assessed again.
 """
 
 from __future__ import annotations
@@ -86,13 +86,13 @@ class ExtractIngest:
         return self._read("staged", LINES_DDL, "stage")
 
     def report(self) -> DataFrame:
-        return self._read("report", REPORT_DDL, "judge")
+        return self._read("report", REPORT_DDL, "assess")
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", REJECTS_DDL, "judge")
+        return self._read("quarantine", REJECTS_DDL, "assess")
 
     def bronze(self, table: str) -> DataFrame:
-        return self._read(f"bronze/{table}", BRONZE_SCHEMAS[table], "judge")
+        return self._read(f"bronze/{table}", BRONZE_SCHEMAS[table], "assess")
 
     # -- work ----------------------------------------------------------------
 
@@ -103,12 +103,12 @@ class ExtractIngest:
         )
         self._commit(attempt, "stage", batch_id)
 
-    def judge_ready(self, batch_id: int, drained: bool = False) -> None:
-        """Judge every complete file not judged by a committed attempt."""
+    def assess_ready(self, batch_id: int, drained: bool = False) -> None:
+        """Assess every complete file not assessed by a committed attempt."""
         staged = self.staged_lines()
-        judged = self.report().select(*X.FILE_KEYS)
+        assessed = self.report().select(*X.FILE_KEYS)
         files = staged.groupBy(*X.FILE_KEYS).agg(F.max("received_at").alias("_arrived"))
-        pending = files.join(judged, X.FILE_KEYS, "left_anti")
+        pending = files.join(assessed, X.FILE_KEYS, "left_anti")
         if not drained:
             newest = staged.agg(F.max("received_at")).first()[0]
             if newest is None:
@@ -126,15 +126,15 @@ class ExtractIngest:
             )
         X.extract_rejects(lines).write.mode("errorifexists").parquet(f"{self.root}/quarantine/{attempt}")
         X.file_report(lines).write.mode("errorifexists").parquet(f"{self.root}/report/{attempt}")
-        self._commit(attempt, "judge", batch_id)
+        self._commit(attempt, "assess", batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.stage(batch, batch_id)
-        self.judge_ready(batch_id)
+        self.assess_ready(batch_id)
 
     def flush(self) -> None:
-        """Judge every remaining file (call once the input is drained)."""
-        self.judge_ready(-1, drained=True)
+        """Assess every remaining file (call once the input is drained)."""
+        self.assess_ready(-1, drained=True)
 
 
 def start_extract_ingest(spark: SparkSession, source_path: str, name: str = "stream_extract_ingest",
