@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from strata.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
 from strata.plans.gold.views import gold_view_statements
 from strata.plans.silver import build_silver
+from strata.session import checkpoint_root
 from strata.sources import extracts as X
 from strata.sources.catalog import (
     LOAD_ERRORS,
@@ -81,13 +82,15 @@ def run_bronze_load(spark: SparkSession, lines: DataFrame, namespace: str = "bro
     """
     ensure_namespaces(spark, namespace)
     ensure_tables(spark, namespace, BRONZE_SCHEMAS)
+    checkpoint_root(spark)
     started = time.perf_counter()
+    verdicts = X.file_verdicts(lines).checkpoint(eager=True)
     results = [
-        load_isolated(spark, namespace, table, lambda t=table: X.read_extract(lines, t))
+        load_isolated(spark, namespace, table, lambda t=table: X.read_extract(lines, t, verdicts))
         for table in BRONZE_SCHEMAS
     ]
     failed_tables = [r.table_name for r in results if r.status != "loaded"]
-    files = X.file_report(lines)
+    files = X.file_report(lines, verdicts)
     if failed_tables:
         failed = F.col("table_name").isin(failed_tables)
         files = files.select(

@@ -119,13 +119,14 @@ class ExtractIngest:
         if ready.count() == 0:
             return
         lines = staged.join(ready, X.FILE_KEYS, "left_semi")
+        verdicts = X.file_verdicts(lines).checkpoint(eager=True)
         attempt = new_run_id()
         for table in BRONZE_SCHEMAS:
-            X.read_extract(lines, table).write.mode("errorifexists").parquet(
+            X.read_extract(lines, table, verdicts).write.mode("errorifexists").parquet(
                 f"{self.root}/bronze/{table}/{attempt}"
             )
         X.extract_rejects(lines).write.mode("errorifexists").parquet(f"{self.root}/quarantine/{attempt}")
-        X.file_report(lines).write.mode("errorifexists").parquet(f"{self.root}/report/{attempt}")
+        X.file_report(lines, verdicts).write.mode("errorifexists").parquet(f"{self.root}/report/{attempt}")
         self._commit(attempt, "assess", batch_id)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
