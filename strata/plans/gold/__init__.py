@@ -98,6 +98,28 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     )
 
 
+def build_sales_by_category(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Sales lines, units and amount per product category and customer country.
+
+    Fact rows meet their dimension rows through the surrogate keys (unique
+    in each dimension); facts without a key fall into the NULL group.  The
+    lookups are skew-safe and the aggregation combines map-side.
+    """
+    products = dim_products.select(F.col("product_key").alias("_pk"), "category")
+    customers = dim_customers.select(F.col("customer_key").alias("_ck"), "country")
+    salt = ["order_number", "product_key", "customer_key", "quantity"]
+    measures = fact.select("order_number", "product_key", "customer_key", "quantity", "sales_amount")
+    joined = lookup_join(measures, products, "product_key", "_pk", salt_cols=salt,
+                         hot=hot_keys(measures, "product_key"))
+    joined = lookup_join(joined, customers, "customer_key", "_ck", salt_cols=salt,
+                         hot=hot_keys(measures, "customer_key"))
+    return joined.groupBy("category", "country").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
+        F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("sales_amount"),
+    )
+
+
 def build_gold(silver: dict[str, DataFrame], **numbering) -> dict[str, DataFrame]:
     """The two dimensions and the fact from one set of silver tables."""
     customers = build_dim_customers(
@@ -126,3 +148,8 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_gold(silver_from_bronze(spark, source_dir))["fact_sales"]
+
+
+def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    gold = build_gold(silver_from_bronze(spark, source_dir))
+    return build_sales_by_category(gold["fact_sales"], gold["dim_products"], gold["dim_customers"])

@@ -18,6 +18,7 @@ BUILDS = {
     "dim_customers": gold.dim_customers,
     "dim_products": gold.dim_products,
     "fact_sales": gold.fact_sales,
+    "sales_by_category": gold.sales_by_category,
 }
 
 
