@@ -56,21 +56,26 @@ def anti_join(left: DataFrame, left_value: ColumnOrName, right: DataFrame, right
 
 
 def hot_keys(df: DataFrame, key: str, sample_fraction: float = 0.01, hot_rows: int = 200_000,
-             max_hot_keys: int = 10_000, seed: int = 17) -> DataFrame:
+             max_hot_keys: int = 10_000, sample_cols: Sequence[str] | None = None) -> DataFrame:
     """Keys estimated to hold more than ``hot_rows`` rows, at most ``max_hot_keys``.
 
-    Computed from a row sample, so it costs a fraction of a scan; the
-    result has a fixed upper size and can be broadcast.
+    Estimated from a sample of rows, so it costs a fraction of a scan, and
+    the result has a fixed upper size and can be broadcast.  The sample is
+    chosen by a hash of each row's ``sample_cols`` (default: all columns)
+    and the cut-off is broken by key, so every evaluation returns the same
+    keys -- both sides of a salted join must agree on them.
     """
     threshold = max(2, int(hot_rows * sample_fraction))
+    buckets = 1_000_000
+    picked = F.pmod(F.xxhash64(*[F.col(c) for c in (sample_cols or df.columns)]), F.lit(buckets))
     return (
-        df.select(F.col(key).alias("_hk"))
+        df.where(picked < int(sample_fraction * buckets))
+        .select(F.col(key).alias("_hk"))
         .where(F.col("_hk").isNotNull())
-        .sample(withReplacement=False, fraction=sample_fraction, seed=seed)
         .groupBy("_hk")
         .count()
         .where(F.col("count") >= threshold)
-        .orderBy(F.desc("count"))
+        .orderBy(F.desc("count"), F.asc("_hk"))
         .limit(max_hot_keys)
         .select("_hk", F.lit(True).alias("_is_hot"))
     )
@@ -95,7 +100,7 @@ def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str
     if right_cols is None:
         right_cols = [c for c in right.columns if c != right_key]
     if hot is None:
-        hot = hot_keys(left, left_key, sample_fraction, hot_rows, max_hot_keys)
+        hot = hot_keys(left, left_key, sample_fraction, hot_rows, max_hot_keys, salt_cols)
     hot = F.broadcast(hot)
 
     row_hash = F.xxhash64(*[F.col(c) for c in (salt_cols or left.columns)])

@@ -81,8 +81,8 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     pr = dim_products.select(F.col("product_number").alias("_pr_number"), "product_key")
     cu = dim_customers.select(F.col("customer_id").alias("_cu_id"), "customer_key")
     salt = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_quantity"]
-    hot_products = hot_keys(sales, "sls_prd_key")
-    hot_customers = hot_keys(sales, "sls_cust_id")
+    hot_products = hot_keys(sales, "sls_prd_key", sample_cols=salt)
+    hot_customers = hot_keys(sales, "sls_cust_id", sample_cols=salt)
     joined = lookup_join(sales, pr, "sls_prd_key", "_pr_number", salt_cols=salt, hot=hot_products)
     joined = lookup_join(joined, cu, "sls_cust_id", "_cu_id", salt_cols=salt, hot=hot_customers)
     return joined.select(
@@ -110,9 +110,9 @@ def build_sales_by_category(fact: DataFrame, dim_products: DataFrame, dim_custom
     salt = ["order_number", "product_key", "customer_key", "quantity"]
     measures = fact.select("order_number", "product_key", "customer_key", "quantity", "sales_amount")
     joined = lookup_join(measures, products, "product_key", "_pk", salt_cols=salt,
-                         hot=hot_keys(measures, "product_key"))
+                         hot=hot_keys(measures, "product_key", sample_cols=salt))
     joined = lookup_join(joined, customers, "customer_key", "_ck", salt_cols=salt,
-                         hot=hot_keys(measures, "customer_key"))
+                         hot=hot_keys(measures, "customer_key", sample_cols=salt))
     return joined.groupBy("category", "country").agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),

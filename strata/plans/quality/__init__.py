@@ -358,9 +358,9 @@ def check_fact_orphan_keys(silver_sales: DataFrame, dim_products: DataFrame, dim
     customers = dim_customers.select(F.col("customer_id").alias("_ci")).distinct().withColumn("_has_c", F.lit(True))
     salt = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_quantity"]
     looked = lookup_join(silver_sales, products, "sls_prd_key", "_pn", salt_cols=salt,
-                         hot=hot_keys(silver_sales, "sls_prd_key"))
+                         hot=hot_keys(silver_sales, "sls_prd_key", sample_cols=salt))
     looked = lookup_join(looked, customers, "sls_cust_id", "_ci", salt_cols=salt,
-                         hot=hot_keys(silver_sales, "sls_cust_id"))
+                         hot=hot_keys(silver_sales, "sls_cust_id", sample_cols=salt))
     return looked.select(
         F.col("sls_ord_num").alias("order_number"),
         "sls_prd_key",

@@ -13,6 +13,7 @@ from strata.operators import (
     close_intervals,
     dense_number,
     desc_nulls_first,
+    hot_keys,
     keep_latest,
     key_violations,
     lookup_join,
@@ -127,3 +128,14 @@ def test_lookup_join_with_salted_hot_keys_matches_plain_join(spark):
     assert got == expected
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert "_salt" in plan and F is not None
+
+
+def test_hot_keys_are_the_same_on_every_evaluation(spark):
+    rows = [(i, 1 if i % 3 else i % 7) for i in range(3000)]
+    df = spark.createDataFrame(rows, "id int, k int").repartition(8)
+    picks = [
+        sorted(r._hk for r in hot_keys(df, "k", sample_fraction=0.2, hot_rows=50, max_hot_keys=3).collect())
+        for _ in range(3)
+    ]
+    assert picks[0] == picks[1] == picks[2]
+    assert 1 in picks[0] and len(picks[0]) == 3
