@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links to itself and links with a null end are allowed.
 
     Returns:
-        ``node`` and ``component`` for every node with a link to another one.
+        ``node`` and ``component`` for every node but the smallest of its component.
 
     Stars are merged by turns: first each node's larger neighbours move under
     its smallest neighbour, then the smaller ones and the node itself.  The

@@ -7,7 +7,6 @@ within a bit distance are found by walking a binary trie against itself.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from strata.llm.storage import written
 SHINGLE_WORDS = 4
 MAX_BITS = 4
 
-#: Groups of fingerprints that agree in some bits are split on further bits beyond this size.
+#: Fingerprints that agree in some bits and are compared at once.
 GROUP_SIZE = 2048
 #: Fingerprint rows that one task compares.
 TASK_ROWS = 100_000
@@ -132,8 +131,9 @@ def spanning_links(size: int, links: Iterator[tuple[np.ndarray, np.ndarray]]) ->
 
 
 def _compare(rows: pd.DataFrame, max_bits: int) -> pd.DataFrame:
-    rows = rows.assign(bits=rows["print"].to_numpy().view(np.uint64)).sort_values(["mask", "key", "bits"])
-    group = rows.groupby(["mask", "key"], sort=False).ngroup().to_numpy()
+    group = ["mask", "key", "left", "right"]
+    rows = rows.assign(bits=rows["print"].to_numpy().view(np.uint64)).sort_values([*group, "bits"])
+    group = rows.groupby(group, sort=False).ngroup().to_numpy()
     ids = rows["id"].to_numpy()
     root = spanning_links(len(rows), _walk(group, rows["bits"].to_numpy(), max_bits))
     moved = root != np.arange(len(rows))
@@ -151,34 +151,24 @@ def near_prints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         group of close fingerprints, never all its pairs.
 
     Values within ``max_bits`` agree in one of ``max_bits + 1`` runs of bits, so
-    only fingerprints that do are compared.  Where too many agree, they are
-    divided by further bits in the same way until each group is small.
+    only fingerprints that do are compared.  The more there are, the more bits
+    the runs take from the rest in the same way.  Where many agree all the same,
+    they are compared block by block, each pair of blocks by itself.
     """
-    open_rows, masks, links = prints.withColumn("mask", F.lit(0).cast("long")), [0], []
-    while masks:
-        finer = {m: _finer_masks(m, max_bits) for m in masks}
-        choice = F.create_map(
-            *[c for m, f in finer.items() for c in (F.lit(_signed(m)), F.array(*[F.lit(_signed(x)) for x in f]))]
-        )
-        rows = open_rows.withColumn("mask", F.explode(choice[F.col("mask")]))
-        rows = written(rows.withColumn("key", F.col("print").bitwiseAND(F.col("mask"))), "simhash-groups")
-        crowded = rows.groupBy("mask", "key").count().where(F.col("count") > GROUP_SIZE).select("mask", "key")
-        masks = [m for f in finer.values() for m in f if m != (1 << 64) - 1]
-        if not masks or crowded.isEmpty():
-            masks, small = [], rows
-        else:
-            crowded = written(crowded, "simhash-crowded")
-            small = rows.join(crowded, ["mask", "key"], "left_anti")
-            open_rows = written(rows.join(crowded, ["mask", "key"], "left_semi").drop("key"), "simhash-open")
-            masks = sorted(set(masks))
-        tasks = max(1, -(-rows.count() // TASK_ROWS))
-        part = F.pmod(F.xxhash64("mask", "key"), F.lit(tasks)).alias("part")
-        links.append(
-            small.select(part, "mask", "key", "print", "id")
-            .groupBy("part")
-            .applyInPandas(lambda rows: _compare(rows, max_bits), "a long, b long")
-        )
-    return functools.reduce(DataFrame.unionByName, links)
+    masks, count = [0], prints.count()
+    while count > GROUP_SIZE << min(m.bit_count() for m in masks):
+        masks = [finer for mask in masks for finer in _finer_masks(mask, max_bits)]
+    rows = prints.withColumn("mask", F.explode(F.array(*[F.lit(_signed(m)) for m in sorted(set(masks))])))
+    rows = written(rows.withColumn("key", F.col("print").bitwiseAND(F.col("mask"))), "simhash-groups")
+    crowded = rows.groupBy("mask", "key").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_SIZE)
+    blocks = F.coalesce(F.ceil(F.col("n") / GROUP_SIZE), F.lit(1)).cast("int")
+    own = F.pmod(F.xxhash64("print"), blocks).cast("int").alias("own")
+    dealt = rows.join(crowded, ["mask", "key"], "left").select("*", own, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    pair = [F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right")]
+    tasks = max(1, -(-count * len(masks) // TASK_ROWS))
+    part = F.pmod(F.xxhash64("mask", "key", "left", "right"), F.lit(tasks)).alias("part")
+    dealt = dealt.select("mask", "key", *pair, "print", "id").select(part, "*")
+    return dealt.groupBy("part").applyInPandas(lambda rows: _compare(rows, max_bits), "a long, b long")
 
 
 def near_duplicates(
