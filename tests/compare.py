@@ -1,10 +1,11 @@
-"""Helpers that compare a Spark result with a DuckDB reference query."""
+"""Helpers that find the test tables and compare a Spark result with a DuckDB reference query."""
 
 from __future__ import annotations
 
 import collections
 import datetime as dt
 import decimal
+import os
 
 import duckdb
 
@@ -13,6 +14,11 @@ from strata.sources.schemas import BRONZE_SCHEMAS
 INPUT_TABLES = list(BRONZE_SCHEMAS) + ["extract_lines"]
 
 
+def data_dir(name: str) -> str:
+    """The folder of a set of test tables: sf0.001, sf0.01, sf0.1 or odd."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def _norm(value):
     if isinstance(value, decimal.Decimal):
         return int(value) if value == value.to_integral_value() else float(value)

@@ -1,8 +1,4 @@
-"""Shared fixtures: one local Spark session and the test-data folders.
-
-The folder holding the ``sf*`` and ``odd`` table sets comes from the
-``TEST_DATA_DIR`` environment variable.
-"""
+"""Shared fixtures: a scratch folder and one local Spark session."""
 
 from __future__ import annotations
 
@@ -14,14 +10,6 @@ import pytest
 from strata.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(data_root(), name)
-
-
 @pytest.fixture(scope="session")
 def scratch():
     return tempfile.mkdtemp(prefix="strata-tests-", dir="/tmp")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from compare import assert_matches
-from conftest import data_dir
+from compare import assert_matches, data_dir
 from strata.plans import gold, reference_sql, silver
 
 BUILDS = {

@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_matches
-from conftest import data_dir
+from compare import assert_matches, data_dir
 from strata.plans import loads, reference_sql
 from strata.plans.gold.views import publish_gold_views
 from strata.sources.catalog import LOAD_ERRORS, full_refresh, load_isolated
