@@ -22,6 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import bound_batches
+
 #: Contractions, then letters, digits or other signs with a blank before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -173,6 +175,7 @@ def encode(
         One row per input row: the id as given and ``ids``, an array of ints.
         Null and empty texts have an empty array.  No special tokens are used.
     """
+    bound_batches()
     kind = docs.schema[id_col].dataType.simpleString()
     texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
     shape = f"words array<string>, long_words array<struct<number: int, word: binary>>, keys array<{kind}>, uses array<binary>"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.spans import LETTERS_AND_DIGITS, hash_ranges, runs, word_ranges, words_of_letters_and_digits
-from strata.llm.storage import written
+from strata.llm.storage import bound_batches, written
 
 WINDOW_WORDS = 10
 
@@ -132,6 +132,8 @@ def find_passages(
 
 
 def _scanner(items_of: dict[bytes, list[str]]):
+    bound_batches()
+
     @F.pandas_udf(HITS)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         windows = Windows(items_of)

@@ -16,6 +16,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.storage import bound_batches
+
 #: Bytes of sample text for each language's dictionary.
 DICTIONARY_BYTES = 1 << 17
 #: Training documents looked at for each language, and the bytes taken from each.
@@ -91,6 +93,8 @@ def predict_language(text: Column, dictionaries: dict[str, bytes], min_margin: f
     never accepted.  Ties go to the smaller name.
     """
 
+    bound_batches()
+
     @F.pandas_udf(PREDICTION)
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         classifier = Classifier(dictionaries, min_margin)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.spans import hash_ranges, mix, runs, word_ranges, words_of_letters_and_digits
-from strata.llm.storage import written
+from strata.llm.storage import bound_batches, written
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -142,6 +142,7 @@ def repeated_paragraphs(
         to keep) and ``repeated`` (false for that one) for each paragraph in
         a cluster of two or more.  Null and empty texts have no paragraphs.
     """
+    bound_batches()
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = written(_signatures(texts, min_words, rows_per_band(similarity)), "paragraphs")
     place = F.struct("id", "paragraph")

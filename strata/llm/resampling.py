@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.spans import hash_ranges, runs, word_ranges, words_split_at_blanks
-from strata.llm.storage import written
+from strata.llm.storage import bound_batches, written
 
 #: N-grams are counted in this many bins.
 BINS = 1 << 16
@@ -55,6 +55,7 @@ def count_bins(text: Column, docs: DataFrame) -> np.ndarray:
 
 def fit(target: DataFrame, raw: DataFrame, text_col: str = "text") -> np.ndarray:
     """The log ratio of each bin's probability in the target text and in all text."""
+    bound_batches()
     models = [count_bins(F.col(text_col), docs) + SMOOTHING for docs in (target, raw)]
     one, other = (np.log(m / m.sum()) for m in models)
     return one - other

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.spans import runs, word_ranges, words_split_at_blanks
-from strata.llm.storage import written
+from strata.llm.storage import bound_batches, written
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -51,6 +51,8 @@ def fingerprint_of(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint of a text column as a long."""
 
+    bound_batches()
+
     @F.pandas_udf("long")
     def fingerprints(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint_of(t, shingle_words) for t in texts], dtype="int64")

@@ -7,6 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.session import checkpoint_root, new_run_id
 
 
+#: Rows that Spark hands to Python at once.
+BATCH_ROWS = 500
+
+
+def bound_batches() -> None:
+    """Let Spark hand texts to Python a few hundred at a time, for the session.
+
+    Its own default of 10,000 rows suits numbers; that many long texts would fill a worker's memory.
+    """
+    SparkSession.active().conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder and read from there.
 

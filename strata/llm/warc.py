@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.storage import written
+from strata.llm.storage import bound_batches, written
 
 #: Bytes of a record's content in one segment.
 CHUNK_BYTES = 1 << 20
@@ -103,6 +103,7 @@ def write_archives(
     without an id are always responses.  ``date`` is when the pages were
     fetched; by default, now.
     """
+    bound_batches()
     stamp = (date or dt.datetime.now(dt.UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(payload_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(uri_col).alias("uri"), F.col(payload_col).alias("payload"), F.sha1(payload).alias("digest"))
