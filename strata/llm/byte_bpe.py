@@ -28,7 +28,7 @@ from strata.llm.storage import bound_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Text whose distinct words are folded together.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 #: The fold's cost grows with the square of a word's length; longer words are merged by a library with a heap.
 LONG_WORD_BYTES = 128
 
