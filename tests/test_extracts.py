@@ -7,6 +7,7 @@ import datetime as dt
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir
 from strata.plans.loads import extracts as jobs
@@ -149,3 +150,14 @@ def test_quoting_rules(spark):
     assert got == [("A1", ""), ("A2", 'say "hi", ok'), ("A3", None)]
     bad = sorted((r.delivery_id, r.line_no) for r in X.extract_rejects(lines).collect())
     assert bad == [(2, 2), (3, 2)]
+
+
+def test_long_quoted_fields_and_line_ends_in_numbers_are_judged(spark):
+    long = '"' + "a" * 200_000 + '"'
+    lines = [("1,2", 2), (long + ",x", 2), ('"a""b",,', 3)]
+    df = spark.createDataFrame(lines, "line string, n int")
+    rows = df.select(F.size(X.split_fields(F.col("line"))).alias("got"), "n").collect()
+    assert [r["got"] for r in rows] == [r["n"] for r in rows]
+    fits, _ = X.typed_value(F.col("text"), "int")
+    judged = spark.createDataFrame([("5",), ("5\r",), ("5\n",), ("-5",)], "text string").select(fits.alias("fits")).collect()
+    assert [r["fits"] for r in judged] == [True, False, False, True]
