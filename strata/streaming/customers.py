@@ -46,11 +46,10 @@ def upsert_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: in
 
 
 def start_latest_customers_stream(spark: SparkSession, source_path: str, table: str = "silver.crm_cust_info",
-                                  name: str = "stream_latest_customers", max_files_per_trigger: int | None = None,
-                                  reset: bool = False):
-    """Start the upsert stream into ``table`` (created empty when missing)."""
+                                  name: str = "stream_latest_customers", max_files_per_trigger: int | None = None):
+    """Start the upsert stream into ``table``: created empty when missing, else merged into as it is."""
     ensure_namespaces(spark, table.split(".")[0])
-    if reset or not spark.catalog.tableExists(table):
+    if not spark.catalog.tableExists(table):
         create_empty_table(spark, table, SILVER_SCHEMAS["crm_cust_info"])
     records = read_stream(spark, source_path, CUSTOMER_DDL, max_files_per_trigger).where(F.col("cst_id").isNotNull())
     return (
@@ -64,17 +63,6 @@ def start_latest_customers_stream(spark: SparkSession, source_path: str, table:
 def stream_latest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream ``source_dir``'s CRM customer records into silver; returns the table."""
     source = table_files(source_dir, "crm_cust_info")
-    name = "stream_latest_customers"
     table = "silver.crm_cust_info"
-    fresh = not _has_progress(spark, name, source)
-    run_until_drained(start_latest_customers_stream(spark, source, table, name, reset=fresh))
+    run_until_drained(start_latest_customers_stream(spark, source, table))
     return spark.table(table)
-
-
-def _has_progress(spark: SparkSession, name: str, source: str) -> bool:
-    """Whether this stream already committed a batch (its table then holds the state)."""
-    try:
-        spark.read.text(f"{checkpoint_location(spark, name, source)}/commits").limit(1).collect()
-        return True
-    except Exception:
-        return False

@@ -47,7 +47,7 @@ def test_latest_customers_stream_upserts(spark, scratch):
     cust = read_bronze(spark, data_dir("sf0.001"), "crm_cust_info")
     _land(cust, src, 3)
     table = "silver.customers_stream_test"
-    q = customers.start_latest_customers_stream(spark, src, table, "customers-test", 1, reset=True)
+    q = customers.start_latest_customers_stream(spark, src, table, "customers-test", 1)
     q.awaitTermination()
     got = spark.table(table)
     want = clean_customers(cust)
@@ -55,6 +55,10 @@ def test_latest_customers_stream_upserts(spark, scratch):
     key = ["cst_id", "cst_create_date"]
     assert _rows(got.select(*key)) == _rows(want.select(*key))
 
+    # Started anew without its progress, the stream merges into the rows that are there.
+    customers.start_latest_customers_stream(spark, os.path.join(scratch, "none-*"), table, "customers-restart").awaitTermination()
+    assert spark.table(table).count() == want.count()
+
 
 def test_extract_ingest_stream_matches_batch_load(spark, scratch):
     src = os.path.join(scratch, "landing-extracts")
