@@ -33,20 +33,14 @@ def not_in(left: DataFrame, left_value: ColumnOrName, right: DataFrame, right_co
 
     SQL semantics: a NULL on the right removes every row; a NULL on the
     left is kept only when the right side is empty.  The emptiness and
-    NULL test is one global aggregate that returns a single row.
+    NULL test is a scalar subquery, so no job runs before the result is read.
     """
     keys = right.select(F.col(right_col).alias("_ni_key"))
-    stats = keys.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("_ni_key").alias("non_null"),
-    ).first()
-    if stats["rows"] == 0:
-        return left
-    if stats["non_null"] < stats["rows"]:
-        return left.where(F.lit(False))
+    kind = F.when(F.count(F.lit(1)) == 0, "empty").when(F.count("_ni_key") < F.count(F.lit(1)), "null").otherwise("values")
+    state = keys.agg(kind.alias("_ni_state")).scalar()
     value = _col(left_value)
-    distinct_keys = keys.distinct()
-    return left.where(value.isNotNull()).join(distinct_keys, value == F.col("_ni_key"), "left_anti")
+    unmatched = left.join(keys.distinct(), value == F.col("_ni_key"), "left_anti")
+    return unmatched.where((state == "empty") | ((state == "values") & value.isNotNull()))
 
 
 def anti_join(left: DataFrame, left_value: ColumnOrName, right: DataFrame, right_col: str) -> DataFrame:
@@ -57,28 +51,21 @@ def anti_join(left: DataFrame, left_value: ColumnOrName, right: DataFrame, right
 
 def hot_keys(df: DataFrame, key: str, sample_fraction: float = 0.01, hot_rows: int = 200_000,
              max_hot_keys: int = 10_000, sample_cols: Sequence[str] | None = None) -> DataFrame:
-    """Keys estimated to hold more than ``hot_rows`` rows, at most ``max_hot_keys``.
+    """Keys estimated to hold more than ``hot_rows`` rows and one in ``max_hot_keys`` of all rows.
 
     Estimated from a sample of rows, so it costs a fraction of a scan, and
-    the result has a fixed upper size and can be broadcast.  The sample is
-    chosen by a hash of each row's ``sample_cols`` (default: all columns)
-    and the cut-off is broken by key, so every evaluation returns the same
-    keys -- both sides of a salted join must agree on them.
+    fewer than ``max_hot_keys`` keys can hold such a share, so the result can
+    be broadcast.  The sample is chosen by a hash of each row's ``sample_cols``
+    (default: all columns), so every evaluation returns the same keys --
+    both sides of a salted join must agree on them.
     """
     threshold = max(2, int(hot_rows * sample_fraction))
     buckets = 1_000_000
     picked = F.pmod(F.xxhash64(*[F.col(c) for c in (sample_cols or df.columns)]), F.lit(buckets))
-    return (
-        df.where(picked < int(sample_fraction * buckets))
-        .select(F.col(key).alias("_hk"))
-        .where(F.col("_hk").isNotNull())
-        .groupBy("_hk")
-        .count()
-        .where(F.col("count") >= threshold)
-        .orderBy(F.desc("count"), F.asc("_hk"))
-        .limit(max_hot_keys)
-        .select("_hk", F.lit(True).alias("_is_hot"))
-    )
+    sample = df.where(picked < int(sample_fraction * buckets)).select(F.col(key).alias("_hk"))
+    counts = sample.where(F.col("_hk").isNotNull()).groupBy("_hk").count().where(F.col("count") >= threshold)
+    share = sample.agg((F.count(F.lit(1)) / max_hot_keys).alias("_share")).scalar()
+    return counts.where(F.col("count") > share).select("_hk", F.lit(True).alias("_is_hot"))
 
 
 def lookup_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

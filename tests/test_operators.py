@@ -134,8 +134,9 @@ def test_hot_keys_are_the_same_on_every_evaluation(spark):
     rows = [(i, 1 if i % 3 else i % 7) for i in range(3000)]
     df = spark.createDataFrame(rows, "id int, k int").repartition(8)
     picks = [
-        sorted(r._hk for r in hot_keys(df, "k", sample_fraction=0.2, hot_rows=50, max_hot_keys=3).collect())
+        sorted(r._hk for r in hot_keys(df, "k", sample_fraction=0.2, hot_rows=50, max_hot_keys=30).collect())
         for _ in range(3)
     ]
-    assert picks[0] == picks[1] == picks[2]
-    assert 1 in picks[0] and len(picks[0]) == 3
+    assert picks[0] == picks[1] == picks[2] == list(range(7))  # each holds over a thirtieth of the rows
+    above_a_third = hot_keys(df, "k", sample_fraction=0.2, hot_rows=50, max_hot_keys=3)
+    assert [r._hk for r in above_a_third.collect()] == [1]
