@@ -17,6 +17,7 @@ from strata.functions import cleanse as C
 from strata.operators.joins import hot_keys, lookup_join
 from strata.operators.latest import current_rows
 from strata.operators.numbering import asc, surrogate_key
+from strata.plans import silver as silver_jobs
 from strata.plans.silver import build_silver
 from strata.sources.tables import read_bronze_tables
 
@@ -137,13 +138,15 @@ def silver_from_bronze(spark: SparkSession, source_dir: str, as_of: dt.date | No
 # Jobs over a folder of bronze Parquet tables ------------------------------
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_from_bronze(spark, source_dir)
-    return build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    return build_dim_customers(
+        silver_jobs.silver_customers(spark, source_dir),
+        silver_jobs.silver_demographics(spark, source_dir),
+        silver_jobs.silver_locations(spark, source_dir),
+    )
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver = silver_from_bronze(spark, source_dir)
-    return build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    return build_dim_products(silver_jobs.silver_products(spark, source_dir), silver_jobs.silver_categories(spark, source_dir))
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:

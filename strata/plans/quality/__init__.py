@@ -37,7 +37,7 @@ from strata.plans.silver import (
 )
 from strata.sources.schemas import column_names, BRONZE_SCHEMAS
 from strata.sources.tables import describe_columns as describe_df
-from strata.sources.tables import read_bronze, read_bronze_tables
+from strata.sources.tables import read_bronze, read_bronze_tables, read_table
 
 CUSTOMER_COLUMNS = column_names(BRONZE_SCHEMAS["crm_cust_info"])
 SALES_COLUMNS = column_names(BRONZE_SCHEMAS["crm_sales_details"])
@@ -526,7 +526,7 @@ def sales_quality_flags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def describe_columns(spark: SparkSession, source_dir: str, table: str = "crm_cust_info") -> DataFrame:
-    return describe_df(read_bronze(spark, source_dir, table))
+    return describe_df(read_table(spark, source_dir, table))
 
 
 def _gold(spark: SparkSession, source_dir: str) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
