@@ -171,9 +171,14 @@ def repair_sales_abs(s: ColumnOrName, q: ColumnOrName, p: ColumnOrName) -> Colum
     )
 
 
-def prefer_source(primary: ColumnOrName, fallback: ColumnOrName, missing: str = NOT_AVAILABLE) -> Column:
-    """The primary value unless it is ``missing`` or NULL; then the fallback; then ``missing``."""
-    return F.coalesce(F.nullif(_col(primary), F.lit(missing)), _col(fallback), F.lit(missing))
+def prefer_source_sql(primary: str, fallback: str, missing: str = NOT_AVAILABLE) -> str:
+    """``prefer_source`` as SQL text, for queries that are stored as views."""
+    return f"coalesce(nullif({primary}, '{missing}'), {fallback}, '{missing}')"
+
+
+def prefer_source(primary: str, fallback: str, missing: str = NOT_AVAILABLE) -> Column:
+    """The primary column unless it is ``missing`` or NULL; then the fallback; then ``missing``."""
+    return F.expr(prefer_source_sql(primary, fallback, missing))
 
 
 def differs_from_trim(c: ColumnOrName) -> Column:

@@ -13,11 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.functions import cleanse as C
-from strata.operators.joins import hot_keys, lookup_join
-from strata.operators.latest import current_rows
 from strata.operators.numbering import asc, surrogate_key
 from strata.plans import silver as silver_jobs
+from strata.plans.gold.star import CUSTOMERS, PRODUCTS, SALES
+from strata.plans.gold.views import publish_gold_views
 from strata.plans.silver import build_silver
 from strata.sources.tables import read_bronze_tables
 
@@ -33,44 +32,14 @@ def build_dim_customers(customers: DataFrame, demographics: DataFrame, locations
     location row the country is NULL.  ``customer_key`` numbers the rows
     1..N by customer id.
     """
-    ca = demographics.select(F.col("cid").alias("_ca_cid"), F.col("bdate").alias("_ca_bdate"),
-                             F.col("gen").alias("_ca_gen"))
-    la = locations.select(F.col("cid").alias("_la_cid"), F.col("cntry").alias("_la_cntry"))
-    hot = hot_keys(customers, "cst_key")
-    joined = lookup_join(customers, ca, "cst_key", "_ca_cid", hot=hot)
-    joined = lookup_join(joined, la, "cst_key", "_la_cid", hot=hot)
-    shaped = joined.select(
-        F.col("cst_id").alias("customer_id"),
-        F.col("cst_key").alias("customer_number"),
-        F.col("cst_firstname").alias("first_name"),
-        F.col("cst_lastname").alias("last_name"),
-        F.col("cst_marital_status").alias("marital_status"),
-        C.prefer_source("cst_gndr", "_ca_gen").alias("gender"),
-        F.col("_ca_bdate").alias("birthdate"),
-        F.col("cst_create_date").alias("create_date"),
-        F.col("_la_cntry").alias("country"),
-    )
-    return surrogate_key(shaped, "customer_key", CUSTOMER_ORDER, **numbering)
+    tables = {"crm_cust_info": customers, "erp_cust_az12": demographics, "erp_loc_a101": locations}
+    return surrogate_key(CUSTOMERS.build(tables), "customer_key", CUSTOMER_ORDER, **numbering)
 
 
 def build_dim_products(products: DataFrame, categories: DataFrame, **numbering) -> DataFrame:
     """Current product versions with category attributes, keyed by start date and number."""
-    pc = categories.select(F.col("id").alias("_pc_id"), F.col("cat").alias("_pc_cat"),
-                           F.col("subcat").alias("_pc_subcat"), F.col("maintenance").alias("_pc_maint"))
-    joined = lookup_join(current_rows(products, "prd_end_dt"), pc, "cat_id", "_pc_id")
-    shaped = joined.select(
-        F.col("prd_id").alias("product_id"),
-        F.col("prd_key").alias("product_number"),
-        F.col("prd_nm").alias("product_name"),
-        F.col("cat_id").alias("category_id"),
-        F.col("_pc_cat").alias("category"),
-        F.col("_pc_subcat").alias("subcategory"),
-        F.col("_pc_maint").alias("maintenance"),
-        F.col("prd_cost").alias("cost"),
-        F.col("prd_line").alias("product_line"),
-        F.col("prd_start_dt").alias("start_date"),
-    )
-    return surrogate_key(shaped, "product_key", PRODUCT_ORDER, **numbering)
+    tables = {"crm_prd_info": products, "erp_px_cat_g1v2": categories}
+    return surrogate_key(PRODUCTS.build(tables), "product_key", PRODUCT_ORDER, **numbering)
 
 
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
@@ -79,43 +48,23 @@ def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: D
     A sale meets the current version of its product whatever its order
     date; misses give NULL keys, repeated dimension keys multiply rows.
     """
-    pr = dim_products.select(F.col("product_number").alias("_pr_number"), "product_key")
-    cu = dim_customers.select(F.col("customer_id").alias("_cu_id"), "customer_key")
-    salt = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_quantity"]
-    hot_products = hot_keys(sales, "sls_prd_key", sample_cols=salt)
-    hot_customers = hot_keys(sales, "sls_cust_id", sample_cols=salt)
-    joined = lookup_join(sales, pr, "sls_prd_key", "_pr_number", salt_cols=salt, hot=hot_products)
-    joined = lookup_join(joined, cu, "sls_cust_id", "_cu_id", salt_cols=salt, hot=hot_customers)
-    return joined.select(
-        F.col("sls_ord_num").alias("order_number"),
-        "product_key",
-        "customer_key",
-        F.col("sls_order_dt").alias("order_date"),
-        F.col("sls_ship_dt").alias("shipping_date"),
-        F.col("sls_due_dt").alias("due_date"),
-        F.col("sls_sales").alias("sales_amount"),
-        F.col("sls_quantity").alias("quantity"),
-        F.col("sls_price").alias("price"),
-    )
+    tables = {"crm_sales_details": sales, "dim_products": dim_products, "dim_customers": dim_customers}
+    return SALES.build(tables, salt_cols=["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_quantity"])
 
 
 def build_sales_by_category(fact: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Sales lines, units and amount per product category and customer country.
 
-    Fact rows meet their dimension rows through the surrogate keys (unique
-    in each dimension); facts without a key fall into the NULL group.  The
-    lookups are skew-safe and the aggregation combines map-side.
+    The fact is summed by its keys first, so no key is hot when the sums meet
+    the dimensions.  Facts without a key fall into the NULL group.
     """
-    products = dim_products.select(F.col("product_key").alias("_pk"), "category")
-    customers = dim_customers.select(F.col("customer_key").alias("_ck"), "country")
-    salt = ["order_number", "product_key", "customer_key", "quantity"]
-    measures = fact.select("order_number", "product_key", "customer_key", "quantity", "sales_amount")
-    joined = lookup_join(measures, products, "product_key", "_pk", salt_cols=salt,
-                         hot=hot_keys(measures, "product_key", sample_cols=salt))
-    joined = lookup_join(joined, customers, "customer_key", "_ck", salt_cols=salt,
-                         hot=hot_keys(measures, "customer_key", sample_cols=salt))
+    sums = fact.groupBy("product_key", "customer_key").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount")
+    )
+    joined = sums.join(dim_products.select("product_key", "category"), "product_key", "left")
+    joined = joined.join(dim_customers.select("customer_key", "country"), "customer_key", "left")
     return joined.groupBy("category", "country").agg(
-        F.count(F.lit(1)).alias("lines"),
+        F.sum("lines").alias("lines"),
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("quantity"),
         F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("long").alias("sales_amount"),
     )
@@ -138,19 +87,28 @@ def silver_from_bronze(spark: SparkSession, source_dir: str, as_of: dt.date | No
 # Jobs over a folder of bronze Parquet tables ------------------------------
 
 def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_dim_customers(
-        silver_jobs.silver_customers(spark, source_dir),
-        silver_jobs.silver_demographics(spark, source_dir),
-        silver_jobs.silver_locations(spark, source_dir),
-    )
+    """Refresh the silver tables of the customer dimension and publish it as gold.dim_customers."""
+    customers = silver_jobs.silver_customers(spark, source_dir)
+    demographics = silver_jobs.silver_demographics(spark, source_dir)
+    locations = silver_jobs.silver_locations(spark, source_dir)
+    publish_gold_views(spark, only=("dim_customers",))
+    return build_dim_customers(customers, demographics, locations)
 
 
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_dim_products(silver_jobs.silver_products(spark, source_dir), silver_jobs.silver_categories(spark, source_dir))
+    """Refresh the silver tables of the product dimension and publish it as gold.dim_products."""
+    products = silver_jobs.silver_products(spark, source_dir)
+    categories = silver_jobs.silver_categories(spark, source_dir)
+    publish_gold_views(spark, only=("dim_products",))
+    return build_dim_products(products, categories)
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return build_gold(silver_from_bronze(spark, source_dir))["fact_sales"]
+    """Refresh all silver tables and publish the star; returns the rows of gold.fact_sales."""
+    sales = silver_jobs.silver_sales(spark, source_dir)
+    customers, products = dim_customers(spark, source_dir), dim_products(spark, source_dir)
+    publish_gold_views(spark, only=("fact_sales",))
+    return build_fact_sales(sales, products, customers)
 
 
 def sales_by_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ lists (one row per table or file) turned into DataFrames.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 from dataclasses import dataclass, field
 
@@ -41,6 +42,17 @@ STORED_GOLD_NAMESPACE = "gold_store"
 REPORT_SCHEMA = "layer string, table_name string, status string, rows bigint, seconds double"
 
 
+log = logging.getLogger(__name__)
+
+
+def log_load(results: list[LoadResult], seconds: float) -> None:
+    """Log each table's rows, seconds and error, and the seconds in total."""
+    for r in results:
+        level = logging.INFO if r.status == "loaded" else logging.ERROR
+        log.log(level, "%s.%s %s: %d rows, %.1f s %s", r.layer, r.table_name, r.status, r.rows, r.seconds, r.error or "")
+    log.info("%d tables in %.1f s", len(results), seconds)
+
+
 @dataclass
 class BronzeLoad:
     """Outcome of a bronze load: per-table results and the per-file report."""
@@ -98,7 +110,9 @@ def run_bronze_load(spark: SparkSession, lines: DataFrame, namespace: str = "bro
             F.when(failed, F.lit("failed")).otherwise(F.col("status")).alias("status"),
             F.when(failed, F.lit(0).cast("long")).otherwise(F.col("rows")).alias("rows"),
         )
-    return BronzeLoad(results, files, time.perf_counter() - started)
+    load = BronzeLoad(results, files, time.perf_counter() - started)
+    log_load(load.tables, load.seconds)
+    return load
 
 
 def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -128,7 +142,9 @@ def run_silver_load(spark: SparkSession, bronze: dict[str, DataFrame], as_of: dt
         load_isolated(spark, namespace, table, lambda t=table: builds[t], write=write)
         for table in builds
     ]
-    return LayerLoad(results, time.perf_counter() - started)
+    load = LayerLoad(results, time.perf_counter() - started)
+    log_load(load.tables, load.seconds)
+    return load
 
 
 def silver_report(spark: SparkSession, load: LayerLoad) -> DataFrame:
@@ -141,16 +157,16 @@ def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return silver_report(spark, run_silver_load(spark, read_bronze_tables(spark, source_dir)))
 
 
-def append_silver_load(spark: SparkSession, source_dir: str, runs: int = 2) -> DataFrame:
-    """Start from empty silver tables and append the silver builds ``runs`` times.
+def append_silver_load(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame:
+    """Start from empty silver tables and append the silver builds ``n`` times.
 
-    Nothing is cleared between runs, so every table ends with ``runs``
+    Nothing is cleared between runs, so every table ends with ``n``
     copies of its build, each stamped with its own run's load time.
     """
     bronze = read_bronze_tables(spark, source_dir)
     for table, ddl in SILVER_SCHEMAS.items():
         create_empty_table(spark, f"silver.{table}", ddl)
-    for _ in range(runs):
+    for _ in range(n):
         run_silver_load(spark, bronze, write=append_rows)
     rows = [(table, table_rows(spark, f"silver.{table}")) for table in SILVER_SCHEMAS]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
@@ -180,7 +196,9 @@ def run_publish_gold(spark: SparkSession, silver: str = "silver", gold: str = "g
             rows = table_rows(spark, f"{gold}.{view}") if _readable(spark, f"{gold}.{view}") else 0
             results.append(LoadResult("gold", view, "failed", rows, time.perf_counter() - view_started,
                                       str(exc).splitlines()[0] if str(exc) else type(exc).__name__))
-    return LayerLoad(results, time.perf_counter() - started)
+    load = LayerLoad(results, time.perf_counter() - started)
+    log_load(load.tables, load.seconds)
+    return load
 
 
 def _readable(spark: SparkSession, name: str) -> bool:
@@ -209,7 +227,8 @@ def materialize_gold_tables(spark: SparkSession, source_dir: str, namespace: str
     """Store the gold dimensions and fact as tables with the snapshot schemas.
 
     Silver is built once; the dimensions are written first and the fact is
-    built from the stored dimensions, so all three carry the same keys.
+    built from the stored dimensions, so all three carry the same keys.  If a
+    dimension fails, the fact keeps its previous rows too.
     """
     ensure_namespaces(spark, namespace)
     silver = build_silver(read_bronze_tables(spark, source_dir), dt.date.today(), dt.datetime.now())
@@ -218,11 +237,15 @@ def materialize_gold_tables(spark: SparkSession, source_dir: str, namespace: str
         silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], **numbering), "dim_customers")))
     results.append(load_isolated(spark, namespace, "dim_products", lambda: snapshot_shape(build_dim_products(
         silver["crm_prd_info"], silver["erp_px_cat_g1v2"], **numbering), "dim_products")))
-    results.append(load_isolated(spark, namespace, "fact_sales", lambda: snapshot_shape(build_fact_sales(
-        silver["crm_sales_details"],
-        spark.table(f"{namespace}.dim_products"),
-        spark.table(f"{namespace}.dim_customers"),
-    ), "fact_sales")))
+    if all(r.status == "loaded" for r in results):
+        results.append(load_isolated(spark, namespace, "fact_sales", lambda: snapshot_shape(build_fact_sales(
+            silver["crm_sales_details"],
+            spark.table(f"{namespace}.dim_products"),
+            spark.table(f"{namespace}.dim_customers"),
+        ), "fact_sales")))
+    else:
+        kept = table_rows(spark, f"{namespace}.fact_sales")
+        results.append(LoadResult(namespace, "fact_sales", "failed", kept, 0.0, "a dimension failed"))
     rows = [(r.table_name, int(r.rows)) for r in results]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 

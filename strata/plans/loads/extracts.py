@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.sources import extracts as X
+from strata.sources.catalog import full_refresh
 from strata.sources.tables import read_table
 
+QUARANTINE = "quarantine.extract_lines"
+
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "extract_lines")
@@ -37,4 +40,6 @@ def read_category_extract(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def extract_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
-    return X.extract_rejects(_lines(spark, source_dir))
+    """Replace the quarantine table with every line that can't be typed; returns its rows."""
+    full_refresh(X.extract_rejects(_lines(spark, source_dir)), QUARANTINE)
+    return spark.table(QUARANTINE)

@@ -1,10 +1,2 @@
 -- Natural keys on more than one dimension row.
-SELECT 'customers' AS dimension, CAST(customer_id AS VARCHAR) AS natural_key, count(*) AS rows
-FROM {{dim_customers}} c
-GROUP BY customer_id
-HAVING count(*) > 1
-UNION ALL
-SELECT 'products', product_number, count(*)
-FROM {{dim_products}} p
-GROUP BY product_number
-HAVING count(*) > 1
+SELECT * FROM {{dimension_rows}} d WHERE rows > 1

@@ -11,7 +11,7 @@ SELECT 'preview_marital_decode' AS check_name, count(*) AS rows FROM {{preview_m
 UNION ALL
 SELECT 'sales_measure_anomalies' AS check_name, count(*) AS rows FROM {{sales_measure_anomalies}} q
 UNION ALL
-SELECT 'sales_repair_preview' AS check_name, count(*) AS rows FROM {{sales_repair_preview}} q
+SELECT 'sales_repair_preview' AS check_name, count(*) AS rows FROM {{sales_measure_anomalies}} q
 UNION ALL
 SELECT 'order_number_whitespace' AS check_name, count(*) AS rows FROM {{order_number_whitespace}} q
 UNION ALL

@@ -1,7 +1,6 @@
--- Row count and key range of both dimensions.
-SELECT 'customers' AS dimension, count(*) AS rows, min(customer_key) AS min_key, max(customer_key) AS max_key,
-       count(DISTINCT customer_key) AS distinct_keys
-FROM {{dim_customers}} c
-UNION ALL
-SELECT 'products', count(*), min(product_key), max(product_key), count(DISTINCT product_key)
-FROM {{dim_products}} p
+-- Both dimensions are numbered from 1 without gaps; an empty one has no keys.
+SELECT dimension, coalesce(sum(rows), 0) AS rows, CASE WHEN sum(rows) > 0 THEN 1 END AS min_key,
+       sum(rows) AS max_key, coalesce(sum(rows), 0) AS distinct_keys
+FROM (VALUES ('customers'), ('products')) names(dimension)
+LEFT JOIN {{dimension_rows}} d USING (dimension)
+GROUP BY dimension

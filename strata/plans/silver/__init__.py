@@ -1,8 +1,8 @@
 """Silver layer: cleaned CRM and ERP tables.
 
 Each ``clean_*`` function is a pure DataFrame-to-DataFrame build; each
-``silver_*`` job reads the bronze tables from a folder of Parquet tables
-and returns the build.  Every silver row carries ``dwh_create_date``, one
+``silver_*`` job reads the bronze tables from a folder of Parquet tables,
+replaces its silver table and returns the stored rows.  Every silver row carries ``dwh_create_date``, one
 timestamp shared by the whole run.
 """
 
@@ -17,6 +17,7 @@ from strata.functions import cleanse as C
 from strata.operators.intervals import close_intervals
 from strata.operators.joins import not_in
 from strata.operators.latest import keep_latest
+from strata.sources.catalog import full_refresh
 from strata.sources.tables import read_bronze
 
 SOURCE_KEY = "source_prd_key"
@@ -135,27 +136,32 @@ def build_silver(bronze: dict[str, DataFrame], as_of: dt.date | None = None,
 
 # Jobs over a folder of bronze Parquet tables ------------------------------
 
+def _replaced(df: DataFrame, table: str) -> DataFrame:
+    """``df`` as the new rows of the silver table."""
+    full_refresh(df, f"silver.{table}")
+    return df.sparkSession.table(f"silver.{table}")
+
+
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_customers(read_bronze(spark, source_dir, "crm_cust_info"))
+    return _replaced(clean_customers(read_bronze(spark, source_dir, "crm_cust_info")), "crm_cust_info")
 
 
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_products(
-        read_bronze(spark, source_dir, "crm_prd_info"), read_bronze(spark, source_dir, "crm_sales_details")
-    )
+    products, sales = (read_bronze(spark, source_dir, table) for table in ("crm_prd_info", "crm_sales_details"))
+    return _replaced(clean_products(products, sales), "crm_prd_info")
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_sales(read_bronze(spark, source_dir, "crm_sales_details"))
+    return _replaced(clean_sales(read_bronze(spark, source_dir, "crm_sales_details")), "crm_sales_details")
 
 
-def silver_demographics(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_demographics(read_bronze(spark, source_dir, "erp_cust_az12"))
+def silver_demographics(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    return _replaced(clean_demographics(read_bronze(spark, source_dir, "erp_cust_az12"), as_of), "erp_cust_az12")
 
 
 def silver_locations(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clean_locations(read_bronze(spark, source_dir, "erp_loc_a101"))
+    return _replaced(clean_locations(read_bronze(spark, source_dir, "erp_loc_a101")), "erp_loc_a101")
 
 
 def silver_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return copy_categories(read_bronze(spark, source_dir, "erp_px_cat_g1v2"))
+    return _replaced(copy_categories(read_bronze(spark, source_dir, "erp_px_cat_g1v2")), "erp_px_cat_g1v2")

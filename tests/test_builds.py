@@ -14,9 +14,6 @@ BUILDS = {
     "silver_demographics": silver.silver_demographics,
     "silver_locations": silver.silver_locations,
     "silver_categories": silver.silver_categories,
-    "dim_customers": gold.dim_customers,
-    "dim_products": gold.dim_products,
-    "fact_sales": gold.fact_sales,
     "sales_by_category": gold.sales_by_category,
 }
 

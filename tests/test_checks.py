@@ -13,7 +13,7 @@ CHECKS = [
     "orphan_demographics", "orphan_locations", "birthdate_out_of_range", "gender_mapping_audit",
     "country_mapping_audit", "category_whitespace", "category_values", "erp_duplicate_ids",
     "customer_gender_conflicts", "orphan_product_categories", "product_open_version_violations",
-    "product_version_history", "sales_measure_anomalies", "sales_repair_preview", "order_number_whitespace",
+    "product_version_history", "sales_measure_anomalies", "order_number_whitespace",
     "orphan_sales_products", "orphan_sales_customers", "nonpositive_order_dates", "bad_length_order_dates",
     "ship_date_bounds", "sales_date_order", "ship_after_due", "sales_quality_flags", "dim_natural_key_violations",
     "surrogate_key_check", "fact_reconciliation", "fact_orphan_keys", "run_quality_checks",

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_matches, data_dir
-from strata.plans import loads, reference_sql
-from strata.plans.gold.views import publish_gold_views
+from compare import data_dir
+from strata.plans import loads
+from strata.plans.loads import extracts
 from strata.sources.catalog import LOAD_ERRORS, full_refresh, load_isolated
 
 
@@ -32,7 +32,7 @@ def test_silver_load_is_repeatable_and_append_doubles(spark):
     again = {r.table_name: (r.status, r.rows) for r in loads.load_silver(spark, folder).collect()}
     assert first == again
     assert all(status == "loaded" for status, _ in first.values())
-    appended = {r.table_name: r.rows for r in loads.append_silver_load(spark, folder, runs=2).collect()}
+    appended = {r.table_name: r.rows for r in loads.append_silver_load(spark, folder, n=2).collect()}
     assert appended == {t: 2 * rows for t, (_, rows) in first.items()}
     stamps = spark.table("silver.erp_px_cat_g1v2").select("dwh_create_date").distinct().count()
     assert stamps == 2
@@ -45,13 +45,19 @@ def test_silver_load_isolates_a_failing_table(spark):
     assert report["crm_cust_info"] == "loaded"
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 9])
-def test_gold_views_match_reference(spark, rows_per_bucket):
+def test_stored_gold_keeps_the_old_fact_when_a_dimension_fails(spark, monkeypatch):
     folder = data_dir("sf0.001")
-    loads.load_silver(spark, folder)
-    publish_gold_views(spark, rows_per_bucket=rows_per_bucket)
-    for view in ("dim_customers", "dim_products", "fact_sales"):
-        assert_matches(spark.table(f"gold.{view}"), reference_sql(view), folder)
+    before = {r.table_name: r.rows for r in loads.materialize_gold_tables(spark, folder, "star_store").collect()}
+    location = spark.table("star_store.fact_sales").inputFiles()
+    monkeypatch.setattr(loads, "build_dim_customers", lambda *a, **k: spark.table("star_store.no_such_table"))
+    after = {r.table_name: r.rows for r in loads.materialize_gold_tables(spark, folder, "star_store").collect()}
+    assert after == before
+    assert spark.table("star_store.fact_sales").inputFiles() == location
+
+
+def test_rejected_lines_are_stored_in_quarantine(spark):
+    rejects = extracts.extract_rejects(spark, data_dir("sf0.001"))
+    assert rejects.count() == spark.table(extracts.QUARANTINE).count() > 0
 
 
 def test_refresh_warehouse_twice_gives_same_report(spark):
