@@ -114,6 +114,24 @@ def test_repeated_paragraphs_of_odd_and_no_documents(spark):
     assert paragraph_dedup.repeated_paragraphs(no_documents(spark)).count() == 0
 
 
+def test_passages_inside_other_lines_are_found_and_cut_out(spark):
+    passage, own = prose(20, 50).split(), [prose(i, 70) for i in range(30, 36)]
+    texts = [
+        f"{own[0]} {' '.join(passage)} {own[1]}",
+        f"{own[2]}\n{own[3]}, {' '.join(passage[:20])}\n{' '.join(passage[20:])}. {own[4]}",
+        own[5],
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r["doc_id"]: r.asDict() for r in paragraph_dedup.repeated_paragraphs(docs).collect()}
+    same = {"n_words": 50, "first_id": 0, "first_paragraph": 0}
+    assert rows == {
+        0: same | {"doc_id": 0, "paragraph": 0, "word": 70, "repeated": False},
+        1: same | {"doc_id": 1, "paragraph": 1, "word": 140, "repeated": True},
+    }
+    left = {r["doc_id"]: r["text"] for r in paragraph_dedup.remove_repeats(docs).collect()}
+    assert left == {0: texts[0], 1: f"{own[2]}\n{own[3]}, \n. {own[4]}", 2: texts[2]}
+
+
 def test_bands_are_tuned_for_recall():
     rows = paragraph_dedup.rows_per_band(0.8, 0.995)
     assert 1 - (1 - 0.8**rows) ** (paragraph_dedup.HASHES // rows) >= 0.995
