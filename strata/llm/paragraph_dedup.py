@@ -26,7 +26,7 @@ from strata.llm.storage import bound_batches, written
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: Shorter paragraphs are headings, licence lines and the like, not passages.
+#: Shorter paragraphs are headings, licence lines and the like, not passages; neighbouring short lines are one paragraph.
 MIN_WORDS = 30
 #: One of so many neighbouring runs stands for them: passages this much longer than the minimum, less one, are always met.
 NEIGHBOURS = 21
@@ -61,6 +61,8 @@ class _Words:
         self.places = np.flatnonzero(inside[1:] != inside[:-1])[::2]
         self.lines = np.searchsorted(np.flatnonzero(np.frombuffer(raw, np.uint8) == 10), self.places)
         borders = np.flatnonzero(np.diff(self.lines, prepend=-1, append=-1)) if len(self.lines) else np.zeros(1, int)
+        short = np.diff(borders) < min_words
+        borders = np.delete(borders, np.flatnonzero(short[1:] & short[:-1]) + 1)
         long = np.diff(borders) >= max(1, min_words)
         self.first, self.last = borders[:-1][long], borders[1:][long]
 
@@ -274,7 +276,7 @@ def repeated_paragraphs(
     """The paragraphs and passages that occur more than once, word for word or nearly.
 
     Paragraphs are lines of at least ``min_words`` words (letters and digits,
-    A-Z in either case).  Two are linked if they share at least ``similarity`` of
+    A-Z in either case), and neighbouring shorter lines that together have as many.  Two are linked if they share at least ``similarity`` of
     their five-word shingles.  Passages are ``min_words`` words or more that
     documents share word for word within or across other lines.  From
     ``min_words + NEIGHBOURS - 1`` words on they are always found, shorter ones mostly.

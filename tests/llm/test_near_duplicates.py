@@ -132,6 +132,18 @@ def test_passages_inside_other_lines_are_found_and_cut_out(spark):
     assert left == {0: texts[0], 1: f"{own[2]}\n{own[3]}, \n. {own[4]}", 2: texts[2]}
 
 
+def test_neighbouring_short_lines_are_one_paragraph(spark):
+    words = prose(40, 100).split()
+    changed = [*words[:45], "changed", *words[46:]]
+    long = prose(41, 40)
+    texts = ["\n".join(" ".join(w[i : i + 10]) for i in range(0, 100, 10)) for w in (words, changed)]
+    docs = spark.createDataFrame([(0, texts[0]), (1, f"{long}\n{texts[1]}")], "doc_id long, text string")
+    rows = {tuple(r) for r in paragraph_dedup.repeated_paragraphs(docs).collect()}
+    assert rows == {(0, 0, 0, 100, 0, 0, False), (1, 1, 40, 100, 0, 0, True)}
+    left = {r["doc_id"]: r["text"] for r in paragraph_dedup.remove_repeats(docs).collect()}
+    assert left == {0: texts[0], 1: long}
+
+
 def test_bands_are_tuned_for_recall():
     rows = paragraph_dedup.rows_per_band(0.8, 0.995)
     assert 1 - (1 - 0.8**rows) ** (paragraph_dedup.HASHES // rows) >= 0.995
