@@ -1,7 +1,8 @@
 """Removal of boilerplate lines: those that many different sites carry.
 
 What counts is on how many distinct sites a line stands, not how often, so a
-site that repeats its own lines is left alone.  Sites are counted by sketches,
+site that repeats its own lines is left alone.  Copies of one text count for one
+site, so a text that many sites carry isn't taken for boilerplate.  Sites are counted by sketches,
 which merge before rows are exchanged; lines near the limit are then counted
 exactly.
 """
@@ -15,8 +16,6 @@ from strata.llm.storage import written
 
 #: A line on at least this many sites is boilerplate.
 MIN_SITES = 10
-#: A document that would lose more than this share of its characters is a copy, not a page with boilerplate.
-MAX_SHARE = 0.5
 
 #: Sketches of 2^12 registers err by 1.6 % (one standard deviation); within 10 % of the limit sites are counted.
 _SKETCH_BITS = 12
@@ -33,6 +32,20 @@ def _line_key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
+def _longest_line(text: Column) -> Column:
+    """Key of the longest line, which exact and near copies of a text share."""
+    lines = F.transform(_lines(text), lambda line: F.struct(F.length(F.trim(line)).alias("size"), _line_key(line).alias("line")))
+    return F.array_max(lines)["line"]
+
+
+def _one_site_for_copies(lines: DataFrame) -> DataFrame:
+    """``lines`` with the same ``site`` for all texts whose longest line is the same."""
+    sites = lines.where("site is not null").groupBy("longest").agg(F.min("site").alias("_first"), F.max("site").alias("_last"))
+    several = sites.where("_first != _last").select("longest", "_first")
+    counted = F.when(F.col("site").isNotNull(), F.coalesce("_first", "site"))
+    return lines.join(several, "longest", "left").select("line", counted.alias("site"))
+
+
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``line`` keys that occur with at least ``min_sites`` distinct values of ``site``.
 
@@ -54,27 +67,26 @@ def remove_boilerplate(
     site_col: str = "source",
     removed_col: str | None = None,
     min_sites: int = MIN_SITES,
-    max_share: float = MAX_SHARE,
 ) -> DataFrame:
     """``docs`` with boilerplate lines cut out of the text; every row stays.
 
-    A document of which boilerplate makes up more than ``max_share`` is left as
-    it is: its lines are widespread because the document as a whole is, and
-    that is for document deduplication to resolve.  Null and empty texts stay as they
+    Texts with the same longest line are copies and count for one site; a
+    line that only they share stays.  Null and empty texts stay as they
     are, and so do blank lines.  ``removed_col``, if given, gets the number of
     lines removed, in place of a column of that name; all other columns stay.
     """
     text = F.col(text_col)
-    lines = docs.select(F.md5(text).alias("doc"), F.col(site_col).cast("string").alias("site"), F.explode(_lines(text)).alias("line"))
+    texts = docs.select(F.md5(text).alias("doc"), F.col(site_col).cast("string").alias("site"), _longest_line(text).alias("longest"), text.alias("text"))
+    lines = texts.select("doc", "site", "longest", F.explode(_lines(F.col("text"))).alias("line"))
     lines = written(lines.withColumn("line", _line_key(F.col("line"))).where("line is not null"), "lines")
-    boilerplate = written(spread_lines(lines, min_sites), "boilerplate")
+    counted = _one_site_for_copies(lines)
+    boilerplate = written(spread_lines(counted, min_sites), "boilerplate")
     found = lines.join(boilerplate, "line").groupBy("doc").agg(F.collect_set("line").alias("_boilerplate"))
     joined = docs.join(found.withColumnRenamed("doc", "_doc"), F.md5(text) == F.col("_doc"), "left")
 
     kept = F.filter(_lines(text), lambda line: ~F.coalesce(F.array_contains("_boilerplate", _line_key(line)), F.lit(False)))
     joined = joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
-    cut = F.array_join("_kept", "\n")
-    applies = F.length(cut) >= (1 - max_share) * F.length(text)
+    applies = F.col("_kept").isNotNull()
     removed = F.when(applies, F.size(_lines(text)) - F.size("_kept")).otherwise(0)
-    out = {text_col: F.when(applies, cut).otherwise(text)} | ({removed_col: removed} if removed_col else {})
+    out = {text_col: F.when(applies, F.array_join("_kept", "\n")).otherwise(text)} | ({removed_col: removed} if removed_col else {})
     return joined.withColumns(out).select(*docs.columns, *[c for c in out if c not in docs.columns])

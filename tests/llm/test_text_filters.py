@@ -87,13 +87,24 @@ def test_only_lines_on_many_sites_go(spark):
     for i, before, _ in rows[:48]:
         lines = [line for line in before.split("\n") if line.strip().lower() != "accept cookies"]
         assert out[i]["text"] == "\n".join(lines) and out[i]["removed"] == 2
-    assert out[100]["text"] == "Accept cookies" and out[101]["text"] is None and out[102]["text"] == ""
+    assert out[100]["text"] == "" and out[100]["removed"] == 1 and out[101]["text"] is None and out[102]["text"] == ""
     nine = line_dedup.remove_boilerplate(docs, min_sites=9)
     assert nine.where(F.col("text").contains("on nine sites")).count() == 0 and nine.columns == docs.columns
 
 
+def test_short_pages_lose_boilerplate_and_copied_texts_stay(spark):
+    notice = "Accept all cookies\nRead our terms of use\nSign up for news"
+    article = f"{prose(1, 60)}\n{prose(2, 40)}"
+    pages = [(i, f"{prose(i + 50, 12 + i)}\n{notice}", f"s{i}") for i in range(12)]
+    copies = [(i + 20, article, f"s{i}") for i in range(12)] + [(i + 40, f"By writer {i}\n{article}", f"s{i}") for i in range(12)]
+    short = [(60, f"Hello\n{notice}", "s1")]
+    docs = spark.createDataFrame(pages + copies + short, "doc_id long, text string, source string")
+    out = {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert out == {i: text.removesuffix(f"\n{notice}") for i, text, _ in pages + copies + short}
+
+
 def test_boilerplate_in_odd_and_no_documents(spark):
-    out = line_dedup.remove_boilerplate(odd_documents(spark), removed_col="count", min_sites=2, max_share=1.0)
+    out = line_dedup.remove_boilerplate(odd_documents(spark), removed_col="count", min_sites=2)
     assert out.count() == 16 and out.columns == odd_documents(spark).columns
     assert line_dedup.remove_boilerplate(no_documents(spark)).count() == 0
 
