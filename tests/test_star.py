@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
+from strata.operators.numbering import asc
 from strata.plans import gold, silver
-from strata.plans.gold.views import publish_gold_views
+from strata.plans.gold.views import dense_key_view_sql, publish_gold_views
 from strata.plans.quality import check_sales_repair_preview
 from strata.sources.catalog import full_refresh
 
@@ -103,3 +104,15 @@ def test_repair_preview(spark):
     assert rows(found) == sorted(
         [(7, 2, 3, 3, 6), (None, 2, 3, 3, 6), (-6, 2, 3, 3, 6), (8, 2, None, 4, 8), (5, 1, 0, None, 0), (6, 2, -3, 3, 6)], key=repr
     )
+
+
+def test_rows_of_one_date_are_numbered_in_several_tasks(spark):
+    base = "SELECT DATE'2020-01-01' AS day, id AS number FROM range(1000)"
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        view = spark.sql(dense_key_view_sql(spark, base, "key", [asc("day"), asc("number")], rows_per_bucket=50))
+        rows = view.selectExpr("key", "number", "spark_partition_id() AS task").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r["key"], r["number"]) for r in rows) == [(i + 1, i) for i in range(1000)]
+    assert len({r["task"] for r in rows}) > 1
