@@ -25,6 +25,7 @@ from strata.llm import (
     simhash,
     vector_search,
     warc,
+    whitening,
 )
 from strata.llm.storage import new_folder
 
@@ -129,3 +130,9 @@ def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.near_duplicates(table(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def whiten_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four leading whitened components of every vector."""
+    whitened = whitening.whiten(table(spark, sf_dir, "embeddings"), k=4)
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
