@@ -28,7 +28,7 @@ def test_whitened_rows(spark):
     rng = np.random.default_rng(1)
     good = (rng.standard_normal((200, 6)) @ rng.standard_normal((6, 6))).astype(np.float32)
     rows = [(i, v.tolist()) for i, v in enumerate(good)] + [(1000 + i, good[0].tolist()) for i in range(300)]
-    odd = [(5000, None), (5001, []), (5002, [1.0, None, 1, 1, 1, 1]), (5003, [float("nan")] * 6), (5004, [float("inf")] * 6)]
+    odd = [(5000, None), (5001, []), (5002, [1.0, None, 1.0, 1.0, 1.0, 1.0]), (5003, [float("nan")] * 6), (5004, [float("inf")] * 6)]
     df = spark.createDataFrame([(i, v, "c", 0) for i, v in rows + odd], SHAPE)
     found = whitening.whiten(df, k=3).toPandas()
 
