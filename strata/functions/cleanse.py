@@ -126,6 +126,19 @@ def int_to_date(c: ColumnOrName, strict: bool = True) -> Column:
     return F.when((value >= 10000000) & (value <= 99999999), parsed).cast("date")
 
 
+def is_impossible_date(c: ColumnOrName) -> Column:
+    """Whether a number has eight digits that spell no calendar date; false for NULL."""
+    value = _col(c)
+    return F.coalesce(value.between(10000000, 99999999) & int_to_date(value, strict=False).isNull(), F.lit(False))
+
+
+def int_to_date_sql(value: str) -> str:
+    """``int_to_date`` as SQL text, for a function in the catalog; it raises in every session, ANSI mode or not."""
+    error = f"raise_error(concat('no calendar date: ', {value}))"
+    date = f"coalesce(try_to_date(CAST({value} AS STRING), 'yyyyMMdd'), CAST({error} AS DATE))"
+    return f"CASE WHEN {value} BETWEEN 10000000 AND 99999999 THEN {date} END"
+
+
 def repair_sales(s: ColumnOrName, q: ColumnOrName, p: ColumnOrName) -> Column:
     """Sales amount = quantity * |price| unless the raw amount is positive and agrees."""
     s, q, p = _col(s), _col(q), _col(p)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-SQL_PACKAGES = ("strata.plans.silver", "strata.plans.gold", "strata.plans.quality")
+SQL_PACKAGES = ("strata.plans.silver", "strata.plans.gold", "strata.plans.quality", "strata.plans.reports")
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
@@ -28,12 +28,3 @@ def reference_sql(name: str) -> str:
     """The reference SQL of ``name`` with its includes expanded."""
     text = _raw_sql(name)
     return _INCLUDE.sub(lambda m: "(\n" + reference_sql(m.group(1)) + "\n)", text)
-
-
-def reference_sql_names() -> list[str]:
-    names = []
-    for package in SQL_PACKAGES:
-        for entry in resources.files(package).iterdir():
-            if entry.name.endswith(".sql"):
-                names.append(entry.name[: -len(".sql")])
-    return sorted(names)

@@ -11,15 +11,16 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
 from strata.plans.gold.views import gold_view_statements
-from strata.plans.silver import build_silver
-from strata.session import checkpoint_root
+from strata.plans.silver import build_silver, silver_builds
 from strata.sources import extracts as X
 from strata.sources.catalog import (
     LOAD_ERRORS,
@@ -33,10 +34,9 @@ from strata.sources.catalog import (
     table_rows,
 )
 from strata.sources.schemas import BRONZE_SCHEMAS, GOLD_TABLE_SCHEMAS, SILVER_SCHEMAS
-from strata.sources.tables import enforce_schema, read_bronze_tables, read_table
+from strata.sources.tables import enforce_schema, read_bronze, read_bronze_tables, read_table
 
 GOLD_VIEWS = ("dim_customers", "dim_products", "fact_sales")
-SNAPSHOT_NAMESPACE = "gold_snapshot"
 STORED_GOLD_NAMESPACE = "gold_store"
 
 REPORT_SCHEMA = "layer string, table_name string, status string, rows bigint, seconds double"
@@ -45,8 +45,23 @@ REPORT_SCHEMA = "layer string, table_name string, status string, rows bigint, se
 log = logging.getLogger(__name__)
 
 
-def log_load(results: list[LoadResult], seconds: float) -> None:
-    """Log each table's rows, seconds and error, and the seconds in total."""
+LOG_SCHEMA = "run int, table_name string, status string, rows bigint, seconds double, error string"
+
+
+def log_load(spark: SparkSession, name: str, results: list[LoadResult], seconds: float) -> None:
+    """Add a run to the table ``load_log.{name}``, and to Python's log.
+
+    There is one row per table and one named 'total', with the run's status, its rows over all tables and its seconds.
+    Earlier runs stay as they are.
+    """
+    table = f"load_log.{name}"
+    if not spark.catalog.tableExists(table):
+        create_empty_table(spark, table, LOG_SCHEMA)
+    run = (spark.table(table).agg(F.max("run")).first()[0] or 0) + 1
+    failed = [r for r in results if r.status != "loaded"]
+    rows = [(run, r.table_name, r.status, int(r.rows), float(r.seconds), (r.error or "unknown error") if r in failed else None) for r in results]
+    rows.append((run, "total", "failed" if failed else "loaded", sum(r[3] for r in rows), float(seconds), None))
+    append_rows(spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), table)
     for r in results:
         level = logging.INFO if r.status == "loaded" else logging.ERROR
         log.log(level, "%s.%s %s: %d rows, %.1f s %s", r.layer, r.table_name, r.status, r.rows, r.seconds, r.error or "")
@@ -94,15 +109,11 @@ def run_bronze_load(spark: SparkSession, lines: DataFrame, namespace: str = "bro
     """
     ensure_namespaces(spark, namespace)
     ensure_tables(spark, namespace, BRONZE_SCHEMAS)
-    checkpoint_root(spark)
     started = time.perf_counter()
-    verdicts = X.file_verdicts(lines).checkpoint(eager=True)
-    results = [
-        load_isolated(spark, namespace, table, lambda t=table: X.read_extract(lines, t, verdicts))
-        for table in BRONZE_SCHEMAS
-    ]
+    typed = X.type_files(lines)
+    results = [load_isolated(spark, namespace, table, partial(typed.rows, table)) for table in BRONZE_SCHEMAS]
     failed_tables = [r.table_name for r in results if r.status != "loaded"]
-    files = X.file_report(lines, verdicts)
+    files = typed.report()
     if failed_tables:
         failed = F.col("table_name").isin(failed_tables)
         files = files.select(
@@ -111,7 +122,7 @@ def run_bronze_load(spark: SparkSession, lines: DataFrame, namespace: str = "bro
             F.when(failed, F.lit(0).cast("long")).otherwise(F.col("rows")).alias("rows"),
         )
     load = BronzeLoad(results, files, time.perf_counter() - started)
-    log_load(load.tables, load.seconds)
+    log_load(spark, namespace, load.tables, load.seconds)
     return load
 
 
@@ -124,10 +135,11 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 # Silver
 # ---------------------------------------------------------------------------
 
-def run_silver_load(spark: SparkSession, bronze: dict[str, DataFrame], as_of: dt.date | None = None,
+def run_silver_load(spark: SparkSession, read: Callable[[str], DataFrame], as_of: dt.date | None = None,
                     load_ts: dt.datetime | None = None, namespace: str = "silver", write=full_refresh) -> LayerLoad:
-    """Build the six silver tables from ``bronze`` and write each one.
+    """Build the six silver tables from the bronze tables that ``read`` gives by name, and write each one.
 
+    A bronze table that can't be read fails only the silver tables that need it.
     ``load_ts`` (default: now) stamps every row of the run; ``as_of``
     (default: today) bounds birth dates.  ``write`` replaces each table
     (default) or appends to it.
@@ -137,13 +149,10 @@ def run_silver_load(spark: SparkSession, bronze: dict[str, DataFrame], as_of: dt
     load_ts = load_ts or dt.datetime.now()
     as_of = as_of or dt.date.today()
     started = time.perf_counter()
-    builds = build_silver(bronze, as_of, load_ts)
-    results = [
-        load_isolated(spark, namespace, table, lambda t=table: builds[t], write=write)
-        for table in builds
-    ]
+    builds = silver_builds(read, as_of, load_ts)
+    results = [load_isolated(spark, namespace, table, build, write=write) for table, build in builds.items()]
     load = LayerLoad(results, time.perf_counter() - started)
-    log_load(load.tables, load.seconds)
+    log_load(spark, namespace, load.tables, load.seconds)
     return load
 
 
@@ -154,7 +163,17 @@ def silver_report(spark: SparkSession, load: LayerLoad) -> DataFrame:
 
 def load_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the six silver tables from the bronze tables in ``source_dir``."""
-    return silver_report(spark, run_silver_load(spark, read_bronze_tables(spark, source_dir)))
+    return silver_report(spark, run_silver_load(spark, partial(read_bronze, spark, source_dir)))
+
+
+def silver_load_log(spark: SparkSession, source_dir: str, runs: int = 2) -> DataFrame:
+    """Start from empty silver tables and an empty log, load silver ``runs`` times and return the log."""
+    for table, ddl in SILVER_SCHEMAS.items():
+        create_empty_table(spark, f"silver.{table}", ddl)
+    create_empty_table(spark, "load_log.silver", LOG_SCHEMA)
+    for _ in range(runs):
+        load_silver(spark, source_dir)
+    return spark.table("load_log.silver")
 
 
 def append_silver_load(spark: SparkSession, source_dir: str, n: int = 2) -> DataFrame:
@@ -163,11 +182,10 @@ def append_silver_load(spark: SparkSession, source_dir: str, n: int = 2) -> Data
     Nothing is cleared between runs, so every table ends with ``n``
     copies of its build, each stamped with its own run's load time.
     """
-    bronze = read_bronze_tables(spark, source_dir)
     for table, ddl in SILVER_SCHEMAS.items():
         create_empty_table(spark, f"silver.{table}", ddl)
     for _ in range(n):
-        run_silver_load(spark, bronze, write=append_rows)
+        run_silver_load(spark, partial(read_bronze, spark, source_dir), write=append_rows)
     rows = [(table, table_rows(spark, f"silver.{table}")) for table in SILVER_SCHEMAS]
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
@@ -197,7 +215,7 @@ def run_publish_gold(spark: SparkSession, silver: str = "silver", gold: str = "g
             results.append(LoadResult("gold", view, "failed", rows, time.perf_counter() - view_started,
                                       str(exc).splitlines()[0] if str(exc) else type(exc).__name__))
     load = LayerLoad(results, time.perf_counter() - started)
-    log_load(load.tables, load.seconds)
+    log_load(spark, gold, load.tables, load.seconds)
     return load
 
 
@@ -211,7 +229,7 @@ def _readable(spark: SparkSession, name: str) -> bool:
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load silver from ``source_dir``'s bronze tables, then publish the gold views."""
-    run_silver_load(spark, read_bronze_tables(spark, source_dir))
+    run_silver_load(spark, partial(read_bronze, spark, source_dir))
     load = run_publish_gold(spark)
     rows = [(r.table_name, int(r.rows)) for r in load.tables]
     return spark.createDataFrame(rows, "view_name string, rows bigint")
@@ -250,31 +268,6 @@ def materialize_gold_tables(spark: SparkSession, source_dir: str, namespace: str
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def load_gold_snapshot(spark: SparkSession, csv_dir: str, namespace: str = SNAPSHOT_NAMESPACE) -> DataFrame:
-    """Load a ready-made star from ``dim_customers.csv``, ``dim_products.csv``
-    and ``fact_sales.csv`` in ``csv_dir`` straight into gold tables.
-
-    Files have a header and bind by position to the snapshot schemas;
-    quoted empty fields are empty strings, unquoted ones NULL; one bad
-    row fails that table, which keeps its previous rows.
-    """
-    ensure_namespaces(spark, namespace)
-    results = []
-    for name, ddl in GOLD_TABLE_SCHEMAS.items():
-        def build(name=name, ddl=ddl):
-            return (
-                spark.read.schema(ddl)
-                .option("header", True)
-                .option("mode", "FAILFAST")
-                .option("escape", '"')
-                .option("nullValue", "\u0001")
-                .option("emptyValue", "")
-                .csv(f"{csv_dir.rstrip('/')}/{name}.csv")
-            )
-        results.append(load_isolated(spark, namespace, name, build))
-    return report_frame(spark, results).select("table_name", "status", "rows")
-
-
 # ---------------------------------------------------------------------------
 # Namespaces and the whole refresh
 # ---------------------------------------------------------------------------
@@ -305,16 +298,13 @@ def run_refresh(spark: SparkSession, lines: DataFrame, as_of: dt.date | None = N
                 load_ts: dt.datetime | None = None, **numbering) -> list[LoadResult]:
     """Extracts to bronze, bronze to silver, then publish gold; one result per table."""
     ensure_namespaces(spark, "bronze", "silver", "gold")
+    started = time.perf_counter()
     bronze = run_bronze_load(spark, lines)
-    bronze_tables = {t: spark.table(f"bronze.{t}") for t in BRONZE_SCHEMAS if spark.catalog.tableExists(f"bronze.{t}")}
-    missing = [t for t in BRONZE_SCHEMAS if t not in bronze_tables]
-    for t in missing:
-        create_empty_table(spark, f"bronze.{t}", BRONZE_SCHEMAS[t])
-        bronze_tables[t] = spark.table(f"bronze.{t}")
-    bronze_tables = {t: enforce_schema(df, BRONZE_SCHEMAS[t]) for t, df in bronze_tables.items()}
-    silver = run_silver_load(spark, bronze_tables, as_of, load_ts)
+    silver = run_silver_load(spark, lambda t: enforce_schema(spark.table(f"bronze.{t}"), BRONZE_SCHEMAS[t]), as_of, load_ts)
     gold = run_publish_gold(spark, **numbering)
-    return bronze.tables + silver.tables + gold.tables
+    results = bronze.tables + silver.tables + gold.tables
+    log_load(spark, "warehouse", [replace(r, table_name=f"{r.layer}.{r.table_name}") for r in results], time.perf_counter() - started)
+    return results
 
 
 def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -326,7 +316,6 @@ __all__ = [
     "append_silver_load",
     "create_layer_tables",
     "load_bronze",
-    "load_gold_snapshot",
     "load_silver",
     "materialize_gold_tables",
     "publish_gold",

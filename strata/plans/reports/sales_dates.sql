@@ -1,0 +1,8 @@
+-- Sales lines with their dates converted (NULL where the number spells no date) and their amount repaired.
+SELECT *, q * abs(p) AS expected, CASE WHEN s IS NULL OR s <= 0 OR s <> q * abs(p) THEN q * abs(p) ELSE s END AS amount
+FROM (
+    SELECT *, sls_sales AS s, sls_quantity AS q, sls_price AS p,
+           CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999
+                THEN CAST(try_strptime(CAST(CAST(sls_order_dt AS BIGINT) AS VARCHAR), '%Y%m%d') AS DATE) END AS order_date
+    FROM crm_sales_details
+)

@@ -9,6 +9,7 @@ timestamp shared by the whole run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,14 @@ from strata.functions import cleanse as C
 from strata.operators.intervals import close_intervals
 from strata.operators.joins import not_in
 from strata.operators.latest import keep_latest
-from strata.sources.catalog import full_refresh
+from strata.sources.catalog import ensure_namespaces, full_refresh
 from strata.sources.tables import read_bronze
 
 SOURCE_KEY = "source_prd_key"
+SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+
+#: Sales lines with impossible dates, set aside by ``silver_sales_quarantine``.
+SALES_QUARANTINE = "quarantine.crm_sales_details"
 
 
 def load_timestamp(load_ts: dt.datetime | None = None) -> Column:
@@ -75,20 +80,18 @@ def clean_products(prd: DataFrame, sales: DataFrame | None = None, load_ts: dt.d
     return rebuilt.select(*cols, load_timestamp(load_ts).alias("dwh_create_date"), *extra)
 
 
-def clean_sales(sales: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
+def clean_sales(sales: DataFrame, load_ts: dt.datetime | None = None, strict_dates: bool = True) -> DataFrame:
     """Sales lines with real dates and repaired amounts; one output row per input row.
 
     A single projection (no shuffle): every repair reads the raw values.
-    An eight-digit date that is no calendar date fails the build.
+    An eight-digit date that is no calendar date fails the build, or is read as NULL without ``strict_dates``.
     """
     s, q, p = "sls_sales", "sls_quantity", "sls_price"
     return sales.select(
         "sls_ord_num",
         "sls_prd_key",
         "sls_cust_id",
-        C.int_to_date("sls_order_dt").alias("sls_order_dt"),
-        C.int_to_date("sls_ship_dt").alias("sls_ship_dt"),
-        C.int_to_date("sls_due_dt").alias("sls_due_dt"),
+        *[C.int_to_date(c, strict_dates).alias(c) for c in SALES_DATES],
         C.repair_sales(s, q, p).alias("sls_sales"),
         F.col(q).cast("int").alias("sls_quantity"),
         C.repair_price(s, q, p).alias("sls_price"),
@@ -121,17 +124,41 @@ def copy_categories(cat: DataFrame, load_ts: dt.datetime | None = None) -> DataF
     return cat.select("id", "cat", "subcat", "maintenance", load_timestamp(load_ts).alias("dwh_create_date"))
 
 
+def silver_builds(read: Callable[[str], DataFrame], as_of: dt.date | None = None,
+                  load_ts: dt.datetime | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """A build for each silver table; each reads only the bronze tables it needs, when it is called."""
+    return {
+        "crm_cust_info": lambda: clean_customers(read("crm_cust_info"), load_ts),
+        "crm_prd_info": lambda: clean_products(read("crm_prd_info"), read("crm_sales_details"), load_ts),
+        "crm_sales_details": lambda: clean_sales(read("crm_sales_details"), load_ts),
+        "erp_cust_az12": lambda: clean_demographics(read("erp_cust_az12"), as_of, load_ts),
+        "erp_loc_a101": lambda: clean_locations(read("erp_loc_a101"), load_ts),
+        "erp_px_cat_g1v2": lambda: copy_categories(read("erp_px_cat_g1v2"), load_ts),
+    }
+
+
 def build_silver(bronze: dict[str, DataFrame], as_of: dt.date | None = None,
                  load_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
     """All six silver builds from the six bronze tables, keyed by table name."""
-    return {
-        "crm_cust_info": clean_customers(bronze["crm_cust_info"], load_ts),
-        "crm_prd_info": clean_products(bronze["crm_prd_info"], bronze["crm_sales_details"], load_ts),
-        "crm_sales_details": clean_sales(bronze["crm_sales_details"], load_ts),
-        "erp_cust_az12": clean_demographics(bronze["erp_cust_az12"], as_of, load_ts),
-        "erp_loc_a101": clean_locations(bronze["erp_loc_a101"], load_ts),
-        "erp_px_cat_g1v2": copy_categories(bronze["erp_px_cat_g1v2"], load_ts),
-    }
+    return {table: build() for table, build in silver_builds(bronze.__getitem__, as_of, load_ts).items()}
+
+
+def impossible_dates(sales: DataFrame) -> DataFrame:
+    """``sales`` with ``reason``: the names of the date columns whose eight digits spell no date, or '' if there are none."""
+    return sales.withColumn("reason", F.concat_ws(",", *[F.when(C.is_impossible_date(c), F.lit(c)) for c in SALES_DATES]))
+
+
+def map_sales_dates(sales: DataFrame) -> DataFrame:
+    """What the date conversion makes of every distinct raw date in the three date columns, and how often each occurs."""
+    dates = sales.select(F.explode(F.array(*SALES_DATES)).alias("raw_date")).groupBy("raw_date").agg(F.count("*").alias("uses"))
+    impossible = C.is_impossible_date("raw_date").alias("impossible")
+    return dates.select("raw_date", C.int_to_date("raw_date", strict=False).alias("valid_date"), impossible, "uses")
+
+
+def publish_date_function(spark: SparkSession) -> None:
+    """Offer the conversion of ``yyyymmdd`` numbers to SQL users as ``silver.int_to_date``."""
+    ensure_namespaces(spark, "silver")
+    spark.sql(f"CREATE OR REPLACE FUNCTION silver.int_to_date(value BIGINT) RETURNS DATE RETURN {C.int_to_date_sql('value')}")
 
 
 # Jobs over a folder of bronze Parquet tables ------------------------------
@@ -155,6 +182,20 @@ def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return _replaced(clean_sales(read_bronze(spark, source_dir, "crm_sales_details")), "crm_sales_details")
 
 
+def silver_sales_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace silver sales with all lines but those with impossible dates; these go to the quarantine, which is returned."""
+    sales = impossible_dates(read_bronze(spark, source_dir, "crm_sales_details"))
+    full_refresh(sales.where("reason <> ''"), SALES_QUARANTINE)
+    _replaced(clean_sales(sales.where("reason = ''")), "crm_sales_details")
+    return spark.table(SALES_QUARANTINE)
+
+
+def sales_date_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the date conversion as a SQL function and show its result for every raw sales date."""
+    publish_date_function(spark)
+    return map_sales_dates(read_bronze(spark, source_dir, "crm_sales_details"))
+
+
 def silver_demographics(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
     return _replaced(clean_demographics(read_bronze(spark, source_dir, "erp_cust_az12"), as_of), "erp_cust_az12")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.session import new_run_id, warehouse_root
+from strata.session import checkpoint_root, new_run_id, warehouse_root
 from strata.sources.schemas import struct_type
 
 try:
@@ -48,7 +48,23 @@ def new_location(spark: SparkSession, table: str, run_id: str | None = None) ->
     return f"{warehouse_root(spark)}/_data/{namespace}/{name}/{run_id or new_run_id()}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to a new folder of the shared checkpoint folder, and read from there."""
+    path = f"{checkpoint_root(df.sparkSession)}/staged/{name}-{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _make_way(spark: SparkSession, name: str, kind: str) -> None:
+    """Drop ``name`` from the catalog if it is a view where a table is wanted, or the reverse; files stay."""
+    if spark.catalog.tableExists(name):
+        found = "VIEW" if spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+        if found != kind:
+            spark.sql(f"DROP {found} {name}")
+
+
 def point_table(spark: SparkSession, table: str, location: str, schema: StructType) -> None:
+    _make_way(spark, table, "TABLE")
     if spark.catalog.tableExists(table):
         current = spark.table(table).schema
         same = [(f.name, f.dataType.simpleString()) for f in current.fields] == [
@@ -98,6 +114,7 @@ def create_empty_table(spark: SparkSession, table: str, schema: str | StructType
     schema = struct_type(schema) if isinstance(schema, str) else schema
     location = new_location(spark, table, run_id)
     spark.createDataFrame([], schema).write.mode("errorifexists").parquet(location)
+    _make_way(spark, table, "TABLE")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     point_table(spark, table, location, schema)
 
@@ -106,9 +123,33 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or replace a persistent SQL view ``name``."""
     if "." in name:
         ensure_namespaces(spark, name.split(".")[0])
+        _make_way(spark, name, "VIEW")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
+def refresh_together(tables: dict[str, DataFrame], namespace: str) -> dict[str, int]:
+    """Replace the rows of several tables of ``namespace`` at once; returns the rows of each.
+
+    Every load is stored beside the earlier ones, as a partition of tables in
+    ``{namespace}_loads``.  Readers use views on these, which all look up the load to show in one
+    table of one row.  Changing that row is a single step of the catalog, so whenever a run
+    stops, readers see the old rows of all tables or the new rows of all.
+    """
+    spark, store, load = next(iter(tables.values())).sparkSession, f"{namespace}_loads", new_run_id()
+    ensure_namespaces(spark, namespace, store)
+    if not spark.catalog.tableExists(f"{store}.current"):
+        create_empty_table(spark, f"{store}.current", "load_id string")
+    for name, df in tables.items():
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        location = _quote(new_location(spark, f"{store}.{name}"))
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {store}.{name} ({columns}, load_id string) USING parquet PARTITIONED BY (load_id) LOCATION {location}")
+        shown = ", ".join(f"`{c}`" for c in df.columns)
+        publish_view(spark, f"{namespace}.{name}", f"SELECT {shown} FROM {store}.{name} WHERE load_id = (SELECT max(load_id) FROM {store}.current)")
+    rows = {name: append_rows(df.withColumn("load_id", F.lit(load)), f"{store}.{name}") for name, df in tables.items()}
+    full_refresh(spark.createDataFrame([(load,)], "load_id string"), f"{store}.current")
+    return rows
+
+
 @dataclass
 class LoadResult:
     """Outcome of building and writing one table."""

@@ -48,9 +48,6 @@ SILVER_SCHEMAS: dict[str, str] = {
     "erp_px_cat_g1v2": BRONZE_SCHEMAS["erp_px_cat_g1v2"] + ", dwh_create_date timestamp_ntz",
 }
 
-# Load order of the six tables: CRM first, then ERP.
-TABLE_ORDER = list(BRONZE_SCHEMAS)
-
 # Which delivered file feeds which bronze table.
 FILE_TABLES: dict[str, str] = {
     "source_crm/cust_info.csv": "crm_cust_info",
@@ -61,22 +58,11 @@ FILE_TABLES: dict[str, str] = {
     "source_erp/PX_CAT_G1V2.csv": "erp_px_cat_g1v2",
 }
 
-# Gold views, as published over silver.
-GOLD_VIEW_SCHEMAS: dict[str, str] = {
-    "dim_customers": (
-        "customer_key bigint, customer_id bigint, customer_number string, first_name string, "
-        "last_name string, marital_status string, gender string, birthdate date, create_date date, "
-        "country string"
-    ),
-    "dim_products": (
-        "product_key bigint, product_id bigint, product_number string, product_name string, "
-        "category_id string, category string, subcategory string, maintenance string, cost int, "
-        "product_line string, start_date date"
-    ),
-    "fact_sales": (
-        "order_number string, product_key bigint, customer_key bigint, order_date date, "
-        "shipping_date date, due_date date, sales_amount int, quantity int, price int"
-    ),
+# Which file of an export of the gold star feeds which table.
+EXPORT_TABLES: dict[str, str] = {
+    "gold.dim_customers.csv": "dim_customers",
+    "gold.dim_products.csv": "dim_products",
+    "gold.fact_sales.csv": "fact_sales",
 }
 
 # Stored gold snapshot tables: country follows last_name, keys are int and

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from compare import data_dir
-from strata.plans import loads
+from strata.plans import loads, silver
 from strata.plans.loads import extracts
 from strata.sources.catalog import LOAD_ERRORS, full_refresh, load_isolated
+from strata.sources.schemas import BRONZE_SCHEMAS
+from strata.sources.tables import read_bronze
+
+
+def to_decimal(value):
+    return None if value is None else Decimal(value)
 
 
 def test_failed_refresh_keeps_previous_rows(spark):
@@ -86,3 +95,45 @@ def test_materialized_gold_tables_use_snapshot_types(spark):
     assert fact["product_key"].dataType.simpleString() == "int"
     customers = spark.table("gold_store.dim_customers").columns
     assert customers.index("country") == customers.index("last_name") + 1
+
+
+def test_an_unreadable_input_stops_only_the_tables_that_need_it(spark, tmp_path):
+    """Without sales, neither sales nor products, which are checked against sales, can load."""
+    for table in BRONZE_SCHEMAS:
+        if table != "crm_sales_details":
+            (tmp_path / f"{table}.parquet").symlink_to(f"{data_dir('sf0.001')}/{table}.parquet")
+    report = {r.table_name: r.status for r in loads.load_silver(spark, str(tmp_path)).collect()}
+    assert {table for table, status in report.items() if status == "failed"} == {"crm_sales_details", "crm_prd_info"}
+
+
+def test_silver_log_keeps_every_run(spark):
+    """The odd tables hold an impossible sales date, so one table fails in each run."""
+    log = loads.silver_load_log(spark, data_dir("odd")).collect()
+    assert sorted({(r.run, r.status, r.error is None) for r in log if r.table_name in ("total", "crm_sales_details")}) == [
+        (run, "failed", missing) for run in (1, 2) for missing in (False, True)]
+    assert len(log) == 14
+    totals = {r.run: (r.rows, r.seconds) for r in log if r.table_name == "total"}
+    for run, (rows, seconds) in totals.items():
+        tables = [r for r in log if r.run == run and r.table_name != "total"]
+        assert rows == sum(r.rows for r in tables) and seconds >= max(r.seconds for r in tables)
+
+
+def test_impossible_dates_go_to_quarantine(spark):
+    folder = data_dir("odd")
+    bad = silver.silver_sales_quarantine(spark, folder)
+    sales = read_bronze(spark, folder, "crm_sales_details")
+    assert bad.count() == spark.table(silver.SALES_QUARANTINE).count() > 0
+    assert bad.count() + spark.table("silver.crm_sales_details").count() == sales.count()
+
+    lines = [(20240230, 0, None), (20240229, 20241301, 99999999), (-20240230, 2024, 20240101)]
+    shape = "sls_order_dt decimal(8,0), sls_ship_dt decimal(8,0), sls_due_dt decimal(8,0)"
+    found = silver.impossible_dates(spark.createDataFrame([tuple(map(to_decimal, row)) for row in lines], shape))
+    assert [r.reason for r in found.collect()] == ["sls_order_dt", "sls_ship_dt,sls_due_dt", ""]
+
+
+def test_sql_users_can_convert_dates(spark):
+    silver.publish_date_function(spark)
+    row = spark.sql("SELECT silver.int_to_date(20240229), silver.int_to_date(0), silver.int_to_date(NULL), silver.int_to_date(2024)").first()
+    assert tuple(row) == (dt.date(2024, 2, 29), None, None, None)
+    with pytest.raises(LOAD_ERRORS):
+        spark.sql("SELECT silver.int_to_date(20601318)").collect()
