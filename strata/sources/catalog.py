@@ -127,6 +127,14 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
+def partitioned_store(spark: SparkSession, table: str, schema: StructType, partition: str) -> None:
+    """Make ``table``, when it is missing, with the columns of ``schema`` and a text column that its rows are stored by."""
+    ensure_namespaces(spark, table.split(".")[0])
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    location = _quote(new_location(spark, table))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {partition} string) USING parquet PARTITIONED BY ({partition}) LOCATION {location}")
+
+
 def refresh_together(tables: dict[str, DataFrame], namespace: str) -> dict[str, int]:
     """Replace the rows of several tables of ``namespace`` at once; returns the rows of each.
 
@@ -140,9 +148,7 @@ def refresh_together(tables: dict[str, DataFrame], namespace: str) -> dict[str,
     if not spark.catalog.tableExists(f"{store}.current"):
         create_empty_table(spark, f"{store}.current", "load_id string")
     for name, df in tables.items():
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        location = _quote(new_location(spark, f"{store}.{name}"))
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {store}.{name} ({columns}, load_id string) USING parquet PARTITIONED BY (load_id) LOCATION {location}")
+        partitioned_store(spark, f"{store}.{name}", df.schema, "load_id")
         shown = ", ".join(f"`{c}`" for c in df.columns)
         publish_view(spark, f"{namespace}.{name}", f"SELECT {shown} FROM {store}.{name} WHERE load_id = (SELECT max(load_id) FROM {store}.current)")
     rows = {name: append_rows(df.withColumn("load_id", F.lit(load)), f"{store}.{name}") for name, df in tables.items()}

@@ -1,163 +1,98 @@
 """Streaming ingest of CSV deliveries held as lines of text.
 
-Lines arrive as a stream.  Each micro-batch is staged, then every file
-that is complete and not yet assessed is typed and assessed exactly as the
-batch bronze load does: a file with a bad line loads nothing, its bad
-lines go to the quarantine, and a report row records each file.
-
-A file counts as complete once a newer delivery has started arriving
-(its ``received_at`` is older than the newest seen, minus an optional
-delay) or when the stream is drained and ``flush`` is called.
-
-Exactly once without rewriting anything: every attempt writes its
-outputs into folders named by a fresh attempt id and, last, a small
-commit marker.  Readers only see attempts with a marker (for staged
-batches, the newest marker per batch id).  A batch replayed after a stop
-therefore neither loses nor duplicates a file, and files assessed by a
-committed attempt are never assessed again.
+Each arriving line is typed once, by the rules of the batch load, and appended to a
+store of typed lines.  The bronze tables are views on the store: they show
+the records of all files without a bad line.  So it doesn't matter when a line comes.  A late
+good line adds its record, and a late bad line takes the records of its file
+back, without rewriting anything.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import new_run_id, warehouse_root
+from strata.plans.loads.extracts import QUARANTINE
 from strata.sources import extracts as X
-from strata.sources.schemas import BRONZE_SCHEMAS, column_specs, struct_type
-from strata.streaming.common import checkpoint_location, read_stream, run_until_drained, stream_id, table_files
+from strata.sources.catalog import create_empty_table, publish_view
+from strata.sources.schemas import BRONZE_SCHEMAS, column_names
+from strata.streaming.common import (
+    Notes,
+    append_once,
+    checkpoint_location,
+    read_stream,
+    run_until_drained,
+    stream_id,
+    table_files,
+)
 
 LINES_DDL = "delivery_id bigint, received_at timestamp_ntz, file_name string, line_no int, line string"
-REPORT_DDL = "delivery_id bigint, file_name string, table_name string, status string, rows bigint"
-REJECTS_DDL = "delivery_id bigint, file_name string, line_no int, line string"
-MARKER_DDL = "attempt string, kind string, batch_id bigint, committed_at timestamp"
+_FILE_DDL = "delivery_id bigint, file_name string, line_no int"
 
 
-@dataclass
+@dataclass(frozen=True)
 class ExtractIngest:
-    """State folders of one ingest stream."""
+    """The store of one ingest stream: a table of typed lines for each bronze table, and one of header lines."""
 
     spark: SparkSession
-    root: str
-    completion_delay: dt.timedelta = dt.timedelta(0)
-
-    # -- committed attempts -------------------------------------------------
-
-    def _markers(self) -> list:
-        try:
-            return (
-                self.spark.read.schema(struct_type(MARKER_DDL))
-                .option("recursiveFileLookup", "true")
-                .parquet(f"{self.root}/_commits")
-                .collect()
-            )
-        except AnalysisException:
-            return []
-
-    def _commit(self, attempt: str, kind: str, batch_id: int) -> None:
-        marker = self.spark.createDataFrame(
-            [(attempt, kind, batch_id, dt.datetime.now())], struct_type(MARKER_DDL)
-        )
-        marker.coalesce(1).write.mode("errorifexists").parquet(f"{self.root}/_commits/{attempt}")
-
-    def _committed(self, kind: str) -> list[str]:
-        markers = [m for m in self._markers() if m.kind == kind]
-        if kind == "stage":
-            newest = {}
-            for m in markers:
-                if m.batch_id not in newest or m.committed_at > newest[m.batch_id].committed_at:
-                    newest[m.batch_id] = m
-            markers = list(newest.values())
-        return sorted(m.attempt for m in markers)
-
-    def _read(self, folder: str, ddl: str, kind: str) -> DataFrame:
-        paths = [f"{self.root}/{folder}/{a}" for a in self._committed(kind)]
-        if not paths:
-            return self.spark.createDataFrame([], struct_type(ddl))
-        return self.spark.read.schema(struct_type(ddl)).parquet(*paths)
-
-    # -- views of the outcome ----------------------------------------------
-
-    def staged_lines(self) -> DataFrame:
-        return self._read("staged", LINES_DDL, "stage")
-
-    def report(self) -> DataFrame:
-        return self._read("report", REPORT_DDL, "assess")
-
-    def quarantine(self) -> DataFrame:
-        return self._read("quarantine", REJECTS_DDL, "assess")
-
-    def bronze(self, table: str) -> DataFrame:
-        return self._read(f"bronze/{table}", BRONZE_SCHEMAS[table], "assess")
-
-    # -- work ----------------------------------------------------------------
-
-    def stage(self, batch: DataFrame, batch_id: int) -> None:
-        attempt = new_run_id()
-        batch.select(*[c for c, _ in column_specs(LINES_DDL)]).write.mode("errorifexists").parquet(
-            f"{self.root}/staged/{attempt}"
-        )
-        self._commit(attempt, "stage", batch_id)
-
-    def assess_ready(self, batch_id: int, drained: bool = False) -> None:
-        """Assess every complete file not assessed by a committed attempt."""
-        staged = self.staged_lines()
-        assessed = self.report().select(*X.FILE_KEYS)
-        files = staged.groupBy(*X.FILE_KEYS).agg(F.max("received_at").alias("_arrived"))
-        pending = files.join(assessed, X.FILE_KEYS, "left_anti")
-        if not drained:
-            newest = staged.agg(F.max("received_at")).first()[0]
-            if newest is None:
-                return
-            horizon = (newest - self.completion_delay).isoformat(sep=" ")
-            pending = pending.where(F.col("_arrived") < F.lit(horizon).cast("timestamp_ntz"))
-        ready = pending.select(*X.FILE_KEYS).checkpoint(eager=True)
-        if ready.count() == 0:
-            return
-        lines = staged.join(ready, X.FILE_KEYS, "left_semi")
-        verdicts = X.file_verdicts(lines).checkpoint(eager=True)
-        attempt = new_run_id()
-        for table in BRONZE_SCHEMAS:
-            X.read_extract(lines, table, verdicts).write.mode("errorifexists").parquet(
-                f"{self.root}/bronze/{table}/{attempt}"
-            )
-        X.extract_rejects(lines).write.mode("errorifexists").parquet(f"{self.root}/quarantine/{attempt}")
-        X.file_report(lines, verdicts).write.mode("errorifexists").parquet(f"{self.root}/report/{attempt}")
-        self._commit(attempt, "assess", batch_id)
+    namespace: str
+    notes: Notes
+
+    def prepare(self, bronze: str = "bronze", quarantine: str = QUARANTINE) -> None:
+        """Make missing tables, and let the bronze and quarantine tables show what they hold."""
+        schemas = {t: f"{_FILE_DDL}, line string, line_ok boolean, {ddl}, batch bigint" for t, ddl in BRONZE_SCHEMAS.items()}
+        for name, ddl in (schemas | {"headers": f"{_FILE_DDL}, batch bigint"}).items():
+            if not self.spark.catalog.tableExists(f"{self.namespace}.{name}"):
+                create_empty_table(self.spark, f"{self.namespace}.{name}", ddl)
+        rejects = []
+        for table, ddl in BRONZE_SCHEMAS.items():
+            stored = f"{self.namespace}.{table}"
+            failed = f"(SELECT delivery_id, file_name FROM {stored} WHERE NOT line_ok)"
+            rows = f"SELECT {', '.join(column_names(ddl))} FROM {stored} LEFT ANTI JOIN {failed} USING (delivery_id, file_name)"
+            publish_view(self.spark, f"{bronze}.{table}", rows)
+            rejects.append(f"SELECT delivery_id, file_name, line_no, line FROM {stored} WHERE NOT line_ok")
+        publish_view(self.spark, quarantine, " UNION ALL ".join(rejects))
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.stage(batch, batch_id)
-        self.assess_ready(batch_id)
+        """Type the lines of one micro-batch and store them once."""
+        again = self.notes.get(f"batch-{batch_id}") is not None
+        if not again:
+            self.notes.put(f"batch-{batch_id}", "begun")
+        mark = F.lit(batch_id).cast("long").alias("batch")
+        batch.persist()
+        headers = batch.where("line_no = 1").select(*X.FILE_KEYS, "line_no", mark)
+        append_once(self.spark, headers, f"{self.namespace}.headers", "batch", batch_id, again)
+        for table in BRONZE_SCHEMAS:
+            # Only a bad line is kept as text, for the quarantine.
+            typed = X.parse_records(batch, table).withColumn("line", F.when(~F.col("line_ok"), F.col("line")))
+            append_once(self.spark, typed.select("*", mark), f"{self.namespace}.{table}", "batch", batch_id, again)
+        batch.unpersist()
 
-    def flush(self) -> None:
-        """Assess every remaining file (call once the input is drained)."""
-        self.assess_ready(-1, drained=True)
+    def files(self) -> X.TypedFiles:
+        """All lines so far, to be judged like a batch load's."""
+        records = {table: self.spark.table(f"{self.namespace}.{table}") for table in BRONZE_SCHEMAS}
+        return X.TypedFiles(X.EXTRACTS, records, X.count_lines(self.spark.table(f"{self.namespace}.headers"), records))
 
 
 def start_extract_ingest(spark: SparkSession, source_path: str, name: str = "stream_extract_ingest",
-                         max_files_per_trigger: int | None = None,
-                         completion_delay: dt.timedelta = dt.timedelta(0)):
-    """Start the ingest stream; returns the query and its state."""
-    state = ExtractIngest(
-        spark, f"{warehouse_root(spark)}/_data/ingest/{stream_id(name, source_path)}", completion_delay
-    )
+                         max_files_per_trigger: int | None = None, bronze: str = "bronze", quarantine: str = QUARANTINE):
+    """Start the ingest stream; returns the query and its store."""
+    store = ExtractIngest(spark, stream_id(name, source_path).replace("-", "_"), Notes.of(spark, name, source_path))
+    store.prepare(bronze, quarantine)
     query = (
         read_stream(spark, source_path, LINES_DDL, max_files_per_trigger)
-        .writeStream.foreachBatch(state.process_batch)
+        .writeStream.foreachBatch(store.process_batch)
         .option("checkpointLocation", checkpoint_location(spark, name, source_path))
         .trigger(availableNow=True)
         .start()
     )
-    return query, state
+    return query, store
 
 
 def stream_extract_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest ``source_dir``'s ``extract_lines`` as a stream; returns the per-file report."""
-    query, state = start_extract_ingest(spark, table_files(source_dir, "extract_lines"))
+    query, store = start_extract_ingest(spark, table_files(source_dir, "extract_lines"))
     run_until_drained(query)
-    state.flush()
-    return state.report()
+    return store.files().report()

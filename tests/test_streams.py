@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from strata.plans.silver import clean_customers, clean_sales
 from strata.sources import extracts as X
+from strata.sources.catalog import full_refresh
 from strata.sources.schemas import BRONZE_SCHEMAS
 from strata.sources.tables import read_bronze, read_table
 from strata.streaming import customers, extracts, sales
+from strata.streaming.common import Notes
 
 
 def _rows(df, drop=("dwh_create_date",)):
@@ -29,17 +32,37 @@ def _land(df, folder, parts):
 
 
 def test_silver_sales_stream_resumes_without_loss_or_repeat(spark, scratch):
-    src = os.path.join(scratch, "landing-sales")
+    """The stream adds to what the table holds, and a batch that is handed over again changes nothing."""
+    src, table = os.path.join(scratch, "landing-sales"), "silver.sales_stream_test"
     sales_df = read_bronze(spark, data_dir("sf0.001"), "crm_sales_details")
     first, second = sales_df.randomSplit([1.0, 1.0], seed=11)
+    full_refresh(clean_sales(sales_df, dt.datetime(2020, 1, 1)), table)
     first.coalesce(2).write.parquet(src)
-    query, location = sales.start_silver_sales_stream(spark, src, "silver.sales_stream_test", "sales-test", 1)
-    query.awaitTermination()
+    sales.start_silver_sales_stream(spark, src, table, "sales-test", 1).awaitTermination()
     second.coalesce(1).write.mode("append").parquet(src)
-    query, _ = sales.start_silver_sales_stream(spark, src, "silver.sales_stream_test", "sales-test", 1)
-    query.awaitTermination()
-    got = spark.read.parquet(location)
-    assert _rows(got) == _rows(clean_sales(sales_df))
+    sales.start_silver_sales_stream(spark, src, table, "sales-test", 1).awaitTermination()
+    assert _rows(sales.streamed_sales(spark, src, table, "sales-test")) == _rows(clean_sales(sales_df))
+    assert spark.table(table).count() == 2 * sales_df.count()
+
+    notes, batch = Notes.of(spark, "sales-again", src), sales_df.limit(50).unionByName(sales_df.limit(20))
+    sales.append_sales_batch(batch.limit(30), 0, table, notes)  # a try that stopped half way
+    for _ in range(2):
+        sales.append_sales_batch(batch, 0, table, notes)
+    assert spark.table(table).count() == 2 * sales_df.count() + 70
+
+
+def test_fact_keys_outlive_a_restart(spark, scratch):
+    """Customer 1 had key 1; the dimension's new numbering is not used after the restart."""
+    src = os.path.join(scratch, "landing-facts")
+    line = read_bronze(spark, data_dir("sf0.001"), "crm_sales_details").limit(1)
+    line = line.withColumns({"sls_cust_id": F.lit(1).cast("long"), "sls_prd_key": F.lit("P")})
+    products = spark.createDataFrame([("P", 5)], "product_number string, product_key long")
+    for key in (1, 2):
+        line.coalesce(1).write.mode("append").parquet(src)
+        customers = spark.createDataFrame([(1, key)], "customer_id long, customer_key long")
+        query, location = sales.start_fact_sales_stream(spark, src, lambda: products, lambda c=customers: c, "gold.keys_test", "keys-test")
+        query.awaitTermination()
+    assert [(r.product_key, r.customer_key) for r in spark.read.parquet(location).collect()] == [(5, 1)] * 2
 
 
 def test_latest_customers_stream_upserts(spark, scratch):
@@ -55,24 +78,40 @@ def test_latest_customers_stream_upserts(spark, scratch):
     key = ["cst_id", "cst_create_date"]
     assert _rows(got.select(*key)) == _rows(want.select(*key))
 
-    # Started anew without its progress, the stream merges into the rows that are there.
+    # One customer's record rewrites one part of the table.
+    def parts():
+        return dict(spark.table("silver_parts.customers_stream_test_current").first()["parts"])
+
+    before, one = parts(), want.limit(1).withColumns({"cst_create_date": F.lit(None).cast("date"), "cst_firstname": F.lit("New")})
+    customers.merge_rows(spark, table, one)
+    changed = [part for part, version in parts().items() if before[part] != version]
+    assert len(changed) == 1 and spark.table(table).count() == want.count()
+    assert spark.table(table).where("cst_firstname = 'New'").count() == 1
+
+
+def test_latest_customers_stream_keeps_a_loaded_table(spark, scratch):
+    table, rows = "silver.customers_loaded_test", clean_customers(read_bronze(spark, data_dir("sf0.001"), "crm_cust_info"))
+    full_refresh(rows, table)
     customers.start_latest_customers_stream(spark, os.path.join(scratch, "none-*"), table, "customers-restart").awaitTermination()
-    assert spark.table(table).count() == want.count()
+    assert _rows(spark.table(table)) == _rows(rows)
+    full_refresh(rows.limit(3), table)
+    assert spark.table(table).count() == 3
 
 
 def test_extract_ingest_stream_matches_batch_load(spark, scratch):
+    """Every file's lines come in two parts, the later part after the other files have begun; the rest of a stop is handed over again."""
     src = os.path.join(scratch, "landing-extracts")
     lines = read_table(spark, data_dir("sf0.01"), "extract_lines")
-    early = lines.where(F.col("delivery_id") == 1)
-    late = lines.where(F.col("delivery_id") != 1)
-    early.coalesce(1).write.parquet(src)
-    query, state = extracts.start_extract_ingest(spark, src, "ingest-test", 1)
+    late = F.xxhash64("line") % 3 == 0
+    lines.where(~late).coalesce(1).write.parquet(src)
+    query, store = extracts.start_extract_ingest(spark, src, "ingest-test", 1, "bronze_stream_test", "quarantine.stream_test")
     query.awaitTermination()
-    late.coalesce(1).write.mode("append").parquet(src)
-    query, state = extracts.start_extract_ingest(spark, src, "ingest-test", 1)
+    assert _rows(store.files().report()) == _rows(X.file_report(lines.where(~late)))
+    lines.where(late).coalesce(1).write.mode("append").parquet(src)
+    query, store = extracts.start_extract_ingest(spark, src, "ingest-test", 1, "bronze_stream_test", "quarantine.stream_test")
     query.awaitTermination()
-    state.flush()
-    assert _rows(state.report()) == _rows(X.file_report(lines))
-    assert _rows(state.quarantine()) == _rows(X.extract_rejects(lines))
+    store.process_batch(lines.where(late), 1)
+    assert _rows(store.files().report()) == _rows(X.file_report(lines))
+    assert _rows(spark.table("quarantine.stream_test")) == _rows(X.extract_rejects(lines))
     for table in BRONZE_SCHEMAS:
-        assert _rows(state.bronze(table)) == _rows(X.read_extract(lines, table)), table
+        assert _rows(spark.table(f"bronze_stream_test.{table}")) == _rows(X.read_extract(lines, table)), table
