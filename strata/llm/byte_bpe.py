@@ -3,14 +3,17 @@
 Texts are split into words, and each block of documents is reduced to its
 distinct words and, for each document, the numbers of the words it uses.
 Spark folds the merges over the distinct words; ids are then dealt back to the
-documents of the block.  Nothing is exchanged between tasks.
+documents of the block.  The most frequent words of a sample are folded once
+before, and shared by all blocks.  No text is exchanged between tasks.
 """
 
 from __future__ import annotations
 
 import base64
 import json
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +31,9 @@ from strata.llm.storage import bound_batches
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Text whose distinct words are folded together.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 24 << 20
+#: Words that are folded once for all blocks, and the documents, about, in which frequent ones are sought.
+SHARED_WORDS, SAMPLE_DOCUMENTS = 400_000, 20_000
 #: The fold's cost grows with the square of a word's length; longer words are merged by a library with a heap.
 LONG_WORD_BYTES = 128
 
@@ -87,21 +92,62 @@ def merged_ids(word: Column, ranks: RankMap) -> Column:
     return F.aggregate(turns, places, merge, ids)
 
 
+@dataclass(frozen=True)
+class SharedWords:
+    """Words folded beforehand, and the ids of all of them in a row."""
+
+    numbers: dict[str, int]
+    ids: np.ndarray
+    lengths: np.ndarray
+
+
+def shared_words(texts: DataFrame, ranks: RankMap, limit: int = SHARED_WORDS, documents: int = SAMPLE_DOCUMENTS) -> SharedWords:
+    """Fold the ``limit`` most frequent words in a sample of about so many texts.
+
+    They save work and change no result, so the sample needn't be the same when a lost task is repeated.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split, found = regex.compile(SPLIT_PATTERN), Counter()
+        for batch in batches:
+            for text in batch.column(0):
+                found.update(set(split.findall(text.as_py() or "")))
+        # Words come as strings with one character for each byte.
+        words = [w.encode().decode("latin-1") for w in found]
+        yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(list(found.values()), pa.int64())], ["word", "n"])
+
+    share = min(1.0, documents / max(1, texts.count()))
+    counts = texts.sample(share, seed=0).select("text").mapInArrow(count, "word string, n long")
+    counts = counts.where(F.length("word") <= LONG_WORD_BYTES).groupBy("word").agg(F.sum("n").alias("n")).where("n > 1")
+    frequent = counts.orderBy(F.desc("n"), "word").limit(limit).select("word").repartition(4 * texts.sparkSession.sparkContext.defaultParallelism)
+    folded = frequent.select("word", merged_ids(F.col("word"), ranks).alias("ids")).toArrow()
+    ids = folded["ids"].combine_chunks()
+    numbers = {w.encode("latin-1").decode(): i for i, w in enumerate(folded["word"].to_pylist())}
+    return SharedWords(numbers, ids.flatten().to_numpy().astype(np.int32), ids.value_lengths().to_numpy().astype(np.int64))
+
+
 class _Numbers(dict):
-    """Numbers words as they are first met."""
+    """Numbers words: shared ones as they are, and ``new`` ones after them as they are first met."""
+
+    def __init__(self, shared: dict[str, int]) -> None:
+        self.shared, self.new = shared, []
 
     def __missing__(self, word: str) -> int:
-        self[word] = len(self)
-        return self[word]
+        number = self.shared.get(word)
+        if number is None:
+            number = len(self.shared) + len(self.new)
+            self.new.append(word)
+        self[word] = number
+        return number
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int, shared: dict[str, int]) -> Iterator[pa.RecordBatch]:
     """One row for each block: its distinct words, ids of its rows, and the word numbers of each row."""
     split = regex.compile(SPLIT_PATTERN)
-    numbers, keys, uses, size = _Numbers(), [], [], 0
+    numbers, keys, uses, size = _Numbers(shared), [], [], 0
 
     def block() -> pa.RecordBatch:
-        words = [w.encode().decode("latin-1") for w in numbers]
+        words = [w.encode().decode("latin-1") for w in numbers.new]
         short = [w if len(w) <= LONG_WORD_BYTES else "" for w in words]
         long = [(i, w.encode("latin-1")) for i, w in enumerate(words) if len(w) > LONG_WORD_BYTES]
         return pa.RecordBatch.from_arrays(
@@ -116,20 +162,29 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
     for batch in batches:
         for i, text in enumerate(batch.column(1)):
-            text = text.as_py() or ""
             keys.append(batch.column(0).slice(i, 1))
-            uses.append(np.fromiter(map(numbers.__getitem__, split.findall(text)), np.int32).tobytes())
-            size += len(text)
+            uses.append(np.fromiter(map(numbers.__getitem__, split.findall(text.as_py() or "")), np.int32).tobytes())
+            size += text.as_buffer().size if text.is_valid else 0
             if size >= block_bytes:
                 yield block()
-                numbers, keys, uses, size = _Numbers(), [], [], 0
+                numbers, keys, uses, size = _Numbers(shared), [], [], 0
     if keys:
         yield block()
 
 
-def _deal(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
-    """The ids of each row of a block, from those of the block's words."""
-    library = None
+def _pieces(ranks: dict[bytes, int]) -> list[bytes]:
+    """The bytes of each id."""
+    pieces = [b""] * (max(ranks.values(), default=-1) + 1)
+    for token, rank in ranks.items():
+        pieces[rank] = token
+    return pieces
+
+
+def _deal(
+    batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], shared_ids: np.ndarray, shared_lengths: np.ndarray, decoded: bool
+) -> Iterator[pa.RecordBatch]:
+    """The ids of each row of a block, from those of the block's words; if wanted, the bytes that they stand for."""
+    library, pieces = None, _pieces(ranks) if decoded else []
     for batch in batches:
         for row in range(batch.num_rows):
             ids_of = batch.column("ids")[row].values
@@ -140,14 +195,15 @@ def _deal(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterato
                 library = library or tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
                 more = [library.encode_ordinary(x["word"].decode()) for x in extra]
                 lengths[[x["number"] for x in extra]] = [len(x) for x in more]
-            starts = np.cumsum(lengths) - lengths
-            if extra:
+                starts = np.cumsum(lengths) - lengths
                 given, flat = flat, np.empty(int(lengths.sum()), np.int32)
                 own = np.ones(len(flat), bool)
                 for x, ids in zip(extra, more, strict=True):
                     at = starts[x["number"]]
                     flat[at : at + len(ids)], own[at : at + len(ids)] = ids, False
                 flat[own] = given
+            flat, lengths = np.concatenate([shared_ids, flat]), np.concatenate([shared_lengths, lengths])
+            starts = np.cumsum(lengths) - lengths
             keys = batch.column("keys")[row].values
             uses = batch.column("uses")[row].values
             for at in range(0, len(keys), 256):
@@ -159,31 +215,45 @@ def _deal(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterato
                     out.append(flat[np.repeat(starts[words] - ends + n, n) + np.arange(ends[-1] if len(n) else 0)])
                 sizes = np.cumsum([0, *map(len, out)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate(out).astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([keys[at : at + 256], ids], ["key", "ids"])
+                columns = {"key": keys[at : at + 256], "ids": ids}
+                if decoded:
+                    columns["decoded"] = pa.array([b"".join(map(pieces.__getitem__, ids.tolist())) for ids in out], pa.binary())
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
 
 def encode(
-    docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text", block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    ranks: dict[bytes, int],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_bytes: int = BLOCK_BYTES,
+    shared: int = SHARED_WORDS,
+    decoded: bool = False,
 ) -> DataFrame:
     """The token ids of each whole text.
 
     Args:
         docs: documents; only the id and the text are read.
         ranks: token bytes and their ranks, which are the ids.  Every single byte must be a token.
+        shared: how many frequent words are folded once for all blocks.
+        decoded: whether to add what ``decode`` gives for the ids, which costs less here.
 
     Returns:
-        One row per input row: the id as given and ``ids``, an array of ints.
+        One row per input row: the id as given, ``ids``, an array of ints, and ``decoded``, binary, if wanted.
         Null and empty texts have an empty array.  No special tokens are used.
     """
     bound_batches()
     kind = docs.schema[id_col].dataType.simpleString()
-    texts = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
+    texts, literal = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")), RankMap(ranks)
+    known = shared_words(texts, literal, shared)
+    numbers, known_ids, known_lengths = known.numbers, known.ids, known.lengths
     shape = f"words array<string>, long_words array<struct<number: int, word: binary>>, keys array<{kind}>, uses array<binary>"
-    blocks = texts.mapInArrow(lambda batches: _blocks(batches, block_bytes), shape)
-    literal = RankMap(ranks)
+    blocks = texts.mapInArrow(lambda batches: _blocks(batches, block_bytes, numbers), shape)
     ids = F.transform("words", lambda w: F.when(w == "", F.array().cast("array<int>")).otherwise(merged_ids(w, literal)))
     blocks = blocks.select(ids.alias("ids"), "long_words", "keys", "uses")
-    return blocks.mapInArrow(lambda batches: _deal(batches, ranks), f"key {kind}, ids array<int>").withColumnRenamed("key", id_col)
+    shape = f"key {kind}, ids array<int>" + (", decoded binary" if decoded else "")
+    dealt = blocks.mapInArrow(lambda batches: _deal(batches, ranks, known_ids, known_lengths, decoded), shape)
+    return dealt.withColumnRenamed("key", id_col)
 
 
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
@@ -194,9 +264,7 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
 
     @F.pandas_udf("binary")
     def join(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = [b""] * (max(ranks.values(), default=-1) + 1)
-        for token, rank in ranks.items():
-            pieces[rank] = token
+        pieces = _pieces(ranks)
         for rows in batches:
             yield pd.Series([None if r is None else b"".join(map(pieces.__getitem__, r.tolist())) for r in rows], dtype=object)
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.spans import LETTERS_AND_DIGITS, hash_ranges, runs, word_ranges, words_of_letters_and_digits
-from strata.llm.storage import bound_batches, written
+from strata.llm.storage import bound_batches, free_name, written
 
 WINDOW_WORDS = 10
 
@@ -188,7 +188,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
     """
     if remove not in ("documents", "spans"):
         raise ValueError(f"remove must be 'documents' or 'spans', not {remove!r}")
-    found = find_passages(docs, benchmark, "_hits", text_col, **options)
+    hits = free_name(docs, "hits")
+    found = find_passages(docs, benchmark, hits, text_col, **options)
     if remove == "documents":
-        return found.where(F.size("_hits.spans") == 0).drop("_hits")
-    return found.withColumn(text_col, _without(F.col(text_col), F.col("_hits.spans"))).select(*docs.columns)
+        return found.where(F.size(f"{hits}.spans") == 0).drop(hits)
+    return found.withColumn(text_col, _without(F.col(text_col), F.col(f"{hits}.spans"))).select(*docs.columns)

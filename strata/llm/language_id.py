@@ -8,21 +8,20 @@ compressed with every one of them, and the smallest total names the language.
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import pandas as pd
+import regex
 import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.storage import bound_batches
 
-#: Bytes of sample text for each language's dictionary.
-DICTIONARY_BYTES = 1 << 17
-#: Training documents looked at for each language, and the bytes taken from each.
-SAMPLE_DOCUMENTS = 400
-SAMPLE_BYTES = 1024
+#: The classifier learns from a bounded sample: an excerpt of so many characters from so many documents of each language.
+SAMPLE_DOCUMENTS = 160
+EXCERPT_CHARS = 1024
+_SAMPLE_PARTS = 64
 #: Texts are compressed in blocks of this size, so that long ones don't come to serve as their own dictionary.
 BLOCK_BYTES = 2048
 LEVEL = 3
@@ -36,7 +35,7 @@ _FRAME_BYTES = 8
 SHARPNESS = 40
 PREDICTION = "lang_pred string, score double, accepted boolean"
 
-_BETWEEN_LETTERS = re.compile(r"[\W\d_]+")
+_BETWEEN_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str) -> bytes:
@@ -47,19 +46,22 @@ def letters(text: str) -> bytes:
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """A dictionary of sample text for each language in ``docs``.
 
-    The sample is bounded: the start of ``SAMPLE_DOCUMENTS`` documents for each
-    language, spread by a hash of their text.  Rows without text or language
-    are not used.
+    The sample is an excerpt from ``SAMPLE_DOCUMENTS`` documents for each language.  A hash of the text spreads both the
+    documents and the places of the excerpts.  Rows without text or language are not used, and equal texts count once.
     """
     texts = docs.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
-    start = F.substring(text_col, 1, SAMPLE_BYTES)
-    sample = texts.select(F.col(lang_col).alias("lang"), start.alias("start"), F.xxhash64(text_col).alias("spread")).distinct()
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("spread", "start"))
-    picked = sample.withColumn("turn", turn).where(F.col("turn") <= SAMPLE_DOCUMENTS).orderBy("lang", "turn").collect()
-    starts: dict[str, list[str]] = {}
-    for row in picked:
-        starts.setdefault(row["lang"], []).append(row["start"])
-    return {lang: b" ".join(letters(t) for t in texts)[-DICTIONARY_BYTES:] for lang, texts in starts.items()}
+    texts = texts.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("spread"))
+    start = F.pmod("spread", F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))).cast("int") + 1
+    sample = texts.select("lang", "spread", F.col("text").substr(start, F.lit(EXCERPT_CHARS)).alias("excerpt"))
+    # First within parts of a language, then among their winners, so that no task meets all of a frequent language.
+    part = F.pmod(F.xxhash64("spread"), F.lit(_SAMPLE_PARTS))
+    for keys in (["lang", part], ["lang"]):
+        sample = sample.withColumn("turn", F.dense_rank().over(Window.partitionBy(*keys).orderBy("spread"))).where(F.col("turn") <= SAMPLE_DOCUMENTS)
+        sample = sample.drop("turn").dropDuplicates(["lang", "spread"])
+    excerpts: dict[str, list[str]] = {}
+    for row in sample.orderBy("lang", "spread").collect():
+        excerpts.setdefault(row["lang"], []).append(row["excerpt"])
+    return {lang: b" ".join(map(letters, texts)) for lang, texts in excerpts.items()}
 
 
 class Classifier:

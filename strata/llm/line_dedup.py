@@ -1,10 +1,11 @@
 """Removal of boilerplate lines: those that many different sites carry.
 
 What counts is on how many distinct sites a line stands, not how often, so a
-site that repeats its own lines is left alone.  Copies of one text count for one
-site, so a text that many sites carry isn't taken for boilerplate.  Sites are counted by sketches,
-which merge before rows are exchanged; lines near the limit are then counted
-exactly.
+site that repeats its own lines is left alone.  A text that many sites copy isn't
+boilerplate either: its lines always stand together.  So a line must also have
+many different companions, the longest other line of each text that holds it.  Both are
+counted by sketches, which merge before rows are exchanged; lines near the limit
+are then counted exactly.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.storage import written
+from strata.llm.storage import free_name, written
 
-#: A line on at least this many sites is boilerplate.
+#: A line on at least this many sites, with as many companions, is boilerplate.
 MIN_SITES = 10
 
-#: Sketches of 2^12 registers err by 1.6 % (one standard deviation); within 10 % of the limit sites are counted.
+#: Sketches of 2^12 registers err by 1.6 % (one standard deviation); within 10 % of the limit values are counted.
 _SKETCH_BITS = 12
 _NEAR = 0.1
 
@@ -32,33 +33,32 @@ def _line_key(line: Column) -> Column:
     return F.when(plain != "", F.xxhash64(plain))
 
 
-def _longest_line(text: Column) -> Column:
-    """Key of the longest line, which exact and near copies of a text share."""
+def _keyed_lines(docs: DataFrame, text: Column, site: Column) -> DataFrame:
+    """Every line that isn't blank: ``doc``, a hash of its text, ``site``, ``line`` and ``companion``, 0 if it stands alone."""
     lines = F.transform(_lines(text), lambda line: F.struct(F.length(F.trim(line)).alias("size"), _line_key(line).alias("line")))
-    return F.array_max(lines)["line"]
-
-
-def _one_site_for_copies(lines: DataFrame) -> DataFrame:
-    """``lines`` with the same ``site`` for all texts whose longest line is the same."""
-    sites = lines.where("site is not null").groupBy("longest").agg(F.min("site").alias("_first"), F.max("site").alias("_last"))
-    several = sites.where("_first != _last").select("longest", "_first")
-    counted = F.when(F.col("site").isNotNull(), F.coalesce("_first", "site"))
-    return lines.join(several, "longest", "left").select("line", counted.alias("site"))
+    docs = docs.select(F.md5(text).alias("doc"), site.cast("string").alias("site"), F.filter(lines, lambda x: x["line"].isNotNull()).alias("lines"))
+    docs = docs.withColumn("longest", F.array_max("lines")["line"])
+    docs = docs.withColumn("next", F.array_max(F.filter("lines", lambda x: x["line"] != F.col("longest")))["line"])
+    companion = F.when(F.col("line") == F.col("longest"), F.coalesce("next", F.lit(0))).otherwise(F.col("longest"))
+    lines = docs.select("doc", "site", "longest", "next", F.explode("lines.line").alias("line"))
+    return lines.select("doc", "site", "line", companion.alias("companion"))
 
 
 def spread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """``line`` keys that occur with at least ``min_sites`` distinct values of ``site``.
+    """``line`` keys that occur with at least ``min_sites`` distinct values of ``site`` and as many of ``companion``.
 
-    ``lines`` has one row per occurrence; null sites don't count.
+    ``lines`` has one row per occurrence; those with a null site don't count.
     """
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(_SKETCH_BITS)))
-    spread = lines.where("site is not null").groupBy("line").agg(estimate.alias("sites"))
-    spread = written(spread.where(F.col("sites") >= min_sites * (1 - _NEAR)), "line-spread")
-    sure = spread.where(F.col("sites") > min_sites * (1 + _NEAR)).select("line")
-    near = spread.where(F.col("sites") <= min_sites * (1 + _NEAR)).select("line")
-    sites = lines.join(near, "line", "left_semi").where("site is not null").select("line", "site").distinct()
-    exact = sites.groupBy("line").count().where(F.col("count") >= min_sites)
-    return sure.unionByName(exact.select("line"))
+    lines = lines.where("site is not null")
+    estimates = [F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(_SKETCH_BITS))) for c in ("site", "companion")]
+    spread = lines.groupBy("line").agg(F.least(*estimates).alias("spread"))
+    spread = written(spread.where(F.col("spread") >= min_sites * (1 - _NEAR)), "line-spread")
+    sure = spread.where(F.col("spread") > min_sites * (1 + _NEAR)).select("line")
+    near = lines.join(spread.where(F.col("spread") <= min_sites * (1 + _NEAR)), "line", "left_semi")
+    for c in ("site", "companion"):
+        exact = near.select("line", c).distinct().groupBy("line").count().where(F.col("count") >= min_sites)
+        near = near.join(exact, "line", "left_semi")
+    return sure.unionByName(near.select("line").distinct())
 
 
 def remove_boilerplate(
@@ -70,23 +70,20 @@ def remove_boilerplate(
 ) -> DataFrame:
     """``docs`` with boilerplate lines cut out of the text; every row stays.
 
-    Texts with the same longest line are copies and count for one site; a
-    line that only they share stays.  Null and empty texts stay as they
-    are, and so do blank lines.  ``removed_col``, if given, gets the number of
-    lines removed, in place of a column of that name; all other columns stay.
+    Lines that only copies of one text share stay.  So do two notices that always stand together, if each text's other
+    lines are shorter.  Null and empty texts stay as they are, and so do blank lines.  Repeated rows are treated alike.
+    ``removed_col``, if given, gets the number of lines removed, in place of a column of that name; all other columns stay.
     """
     text = F.col(text_col)
-    texts = docs.select(F.md5(text).alias("doc"), F.col(site_col).cast("string").alias("site"), _longest_line(text).alias("longest"), text.alias("text"))
-    lines = texts.select("doc", "site", "longest", F.explode(_lines(F.col("text"))).alias("line"))
-    lines = written(lines.withColumn("line", _line_key(F.col("line"))).where("line is not null"), "lines")
-    counted = _one_site_for_copies(lines)
-    boilerplate = written(spread_lines(counted, min_sites), "boilerplate")
-    found = lines.join(boilerplate, "line").groupBy("doc").agg(F.collect_set("line").alias("_boilerplate"))
-    joined = docs.join(found.withColumnRenamed("doc", "_doc"), F.md5(text) == F.col("_doc"), "left")
-
-    kept = F.filter(_lines(text), lambda line: ~F.coalesce(F.array_contains("_boilerplate", _line_key(line)), F.lit(False)))
-    joined = joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
-    applies = F.col("_kept").isNotNull()
-    removed = F.when(applies, F.size(_lines(text)) - F.size("_kept")).otherwise(0)
-    out = {text_col: F.when(applies, F.array_join("_kept", "\n")).otherwise(text)} | ({removed_col: removed} if removed_col else {})
+    lines = written(_keyed_lines(docs, text, F.col(site_col)), "lines")
+    boilerplate = written(spread_lines(lines, min_sites), "boilerplate")
+    of, gone, kept = (free_name(docs, name) for name in ("of", "gone", "kept"))
+    found = lines.join(boilerplate, "line").groupBy(F.col("doc").alias(of)).agg(F.collect_set("line").alias(gone))
+    joined = docs.join(found, F.md5(text) == F.col(of), "left")
+
+    left = F.filter(_lines(text), lambda line: ~F.coalesce(F.array_contains(gone, _line_key(line)), F.lit(False)))
+    joined = joined.withColumn(kept, F.when(F.col(gone).isNotNull(), left))
+    applies = F.col(kept).isNotNull()
+    removed = F.when(applies, F.size(_lines(text)) - F.size(kept)).otherwise(0)
+    out = {text_col: F.when(applies, F.array_join(kept, "\n")).otherwise(text)} | ({removed_col: removed} if removed_col else {})
     return joined.withColumns(out).select(*docs.columns, *[c for c in out if c not in docs.columns])

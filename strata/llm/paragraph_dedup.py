@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.spans import LETTERS_AND_DIGITS, hash_ranges, mix, runs, word_ranges
-from strata.llm.storage import bound_batches, written
+from strata.llm.storage import bound_batches, free_name, written
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
@@ -238,6 +238,16 @@ def _runs_nearby(docs: DataFrame, length: int) -> DataFrame:
     return docs.select("id", "text", "names", "gone").mapInPandas(cut, f"id {kind}, name long, word int, line int, new boolean")
 
 
+def _with_found(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``texts`` joined with what was ``found`` in some, by ``_id``.
+
+    Texts without a find go first.  Where their ids are few, Spark does that while it reads, and only texts that are needed
+    are exchanged; where they are many, both joins share one exchange.
+    """
+    same = F.col("id").eqNullSafe(F.col("_id"))
+    return texts.join(found.select("_id"), same, "left_semi").join(found, same)
+
+
 def _in_several(runs: DataFrame, new: Column) -> DataFrame:
     """Names of the runs that stand in two documents or more."""
     return runs.groupBy("name").agg(F.count_if(new).alias("documents")).where("documents > 1").select("name")
@@ -253,7 +263,7 @@ def _shared_passages(texts: DataFrame, lines: DataFrame, length: int) -> DataFra
     met = standing.join(_in_several(standing, F.lit(True)), "name", "left_semi")
     met = met.groupBy("id").agg(F.collect_set("name").alias("names")).join(gone, same, "left")
     met = written(met.select(F.col("id").alias("_id"), "names", "gone"), "sharing-documents")
-    every = written(_runs_nearby(texts.join(met, same), length), "runs")
+    every = written(_runs_nearby(_with_found(texts, met), length), "runs")
     shared = written(every.join(_in_several(every, F.col("new")), "name", "left_semi").drop("new"), "shared-runs")
 
     # Runs in a row that stand in the same first document are one passage.
@@ -303,8 +313,8 @@ def repeated_paragraphs(
     met = written(buckets.join(shared, "bucket"), "colliding-paragraphs")
 
     wanted = met.select("name").distinct().join(distinct.select("name", "first.id"), "name")
-    wanted = wanted.groupBy(F.col("id").alias("_id")).agg(F.collect_set("name").alias("names"))
-    cut = _shingles(texts.join(wanted, F.col("id").eqNullSafe(F.col("_id"))).select("text", "names"), min_words)
+    wanted = written(wanted.groupBy(F.col("id").alias("_id")).agg(F.collect_set("name").alias("names")), "wanted-paragraphs")
+    cut = _shingles(_with_found(texts, wanted).select("text", "names"), min_words)
 
     blocks = F.ceil(F.col("n") / BUCKET_ROWS).cast("int")
     own = F.pmod(F.xxhash64("name"), blocks).cast("int")
@@ -355,8 +365,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Rows must have distinct ids.  Takes the options of ``repeated_paragraphs``.
     """
     gone = repeated_paragraphs(docs, id_col, text_col, **options).where("repeated")
-    gone = gone.groupBy(F.col(id_col).alias("_id")).agg(F.collect_set(F.struct("word", "n_words")).alias("_gone"))
+    of, ranges = free_name(docs, "of"), free_name(docs, "ranges")
+    gone = gone.groupBy(F.col(id_col).alias(of)).agg(F.collect_set(F.struct("word", "n_words")).alias(ranges))
 
     cut = F.udf(lambda text, ranges: _without(text, ranges) if text and ranges else text, "string")
-    joined = docs.join(gone, docs[id_col] == F.col("_id"), "left")
-    return joined.withColumn(text_col, cut(F.col(text_col), F.col("_gone"))).select(*docs.columns)
+    joined = docs.join(gone, docs[id_col] == gone[of], "left")
+    return joined.withColumn(text_col, cut(F.col(text_col), F.col(ranges))).select(*docs.columns)

@@ -62,11 +62,12 @@ def fit(target: DataFrame, raw: DataFrame, text_col: str = "text") -> np.ndarray
 
 
 def log_importance(text: Column, ratios: np.ndarray) -> Column:
-    """The log of a text's importance: 0 for texts without words, null ones included."""
+    """The log of a text's importance; null for texts without words, null ones included: nothing tells what they are like."""
 
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
-        return pd.Series([float(ratios[bins_of(t)].sum()) for t in texts], dtype="float64")
+        found = [bins_of(t) for t in texts]
+        return pd.Series([float(ratios[bins].sum()) if len(bins) else None for bins in found], dtype=object)
 
     return weigh(text)
 
@@ -115,11 +116,13 @@ def resample(
     Returns:
         The id, ``log_importance`` and ``priority`` (with noise) of the rows
         sampled.  Rows that tie with the last one are all kept.  Documents with
-        equal ids share their noise.
+        equal ids share their noise.  Texts without words are never sampled; if there are
+        fewer others than wanted, all of those are.
     """
     ratios = fit(target, docs, text_col)
     scored = docs.select(F.col(id_col).alias("id"), log_importance(F.col(text_col), ratios).alias("log_importance"))
     scored = written(scored.withColumn("priority", F.col("log_importance") + gumbel(F.col("id"), seed)), "importance")
-    last = kth_largest(scored, "priority", round(share * scored.count()))
-    chosen = scored.where(F.lit(False) if last is None else F.col("priority") >= last)
+    wanted, weighed = round(share * scored.count()), scored.where("priority is not null")
+    last = kth_largest(weighed, "priority", wanted)
+    chosen = weighed if last is None and wanted else weighed.where(F.col("priority") >= F.lit(last))
     return chosen.withColumnRenamed("id", id_col)

@@ -13,6 +13,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.storage import free_name
+
 #: Slots in the table: a prime, and at least a hundred for each shard keeps shares within 1 %.
 TABLE_SIZE = 65_537
 
@@ -47,9 +49,10 @@ def place(df: DataFrame, key: Column, shards: list[str], shard_col: str = "shard
     column of the name ``shard_col`` is replaced.  The table has ``size`` rows
     whatever the data, so it is broadcast and no row of ``df`` moves.
     """
-    table = df.sparkSession.createDataFrame(list(enumerate(fill_table(shards, size))), "_slot int, _shard string")
-    keyed = df.drop(shard_col).withColumn("_slot", F.pmod(F.xxhash64(key), F.lit(size)).cast("int"))
-    return keyed.join(F.broadcast(table), "_slot").drop("_slot").withColumnRenamed("_shard", shard_col)
+    slot = free_name(df, "slot" if shard_col != "slot" else "slot_")
+    table = df.sparkSession.createDataFrame(list(enumerate(fill_table(shards, size))), f"{slot} int, `{shard_col}` string")
+    keyed = df.withColumn(slot, F.pmod(F.xxhash64(key), F.lit(size)).cast("int")).drop(shard_col)
+    return keyed.join(F.broadcast(table), slot).drop(slot)
 
 
 def write_shards(df: DataFrame, path: str, key: Column, shards: list[str], shard_col: str = "shard", size: int = TABLE_SIZE) -> None:

@@ -59,7 +59,7 @@ class Graph:
         """Positions and cosines of the nearest vectors met, nearest first (-1: none), for a batch of queries."""
         rows = np.arange(len(queries))[:, None]
         ids = np.full((len(queries), beam), -1, np.int32)
-        near = np.full((len(queries), beam), -np.inf, np.float32)
+        near = np.full((len(queries), beam), -np.inf)
         ids[:, 0], near[:, 0] = self.entry, queries @ self.vectors[self.entry]
         done = np.zeros(ids.shape, bool)
         seen = np.zeros((len(queries), len(self.vectors) + 1), bool)
@@ -123,8 +123,9 @@ class Graph:
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Vectors of length 1 in double precision: in a tight cluster, single precision can't tell distances apart."""
     wide = vectors.astype(np.float64)
-    return (wide / np.linalg.norm(wide, axis=1, keepdims=True)).astype(np.float32)
+    return wide / np.linalg.norm(wide, axis=1, keepdims=True)
 
 
 def _build_shard(rows: pd.DataFrame) -> pd.DataFrame:

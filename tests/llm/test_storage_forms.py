@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from strata.llm import byte_bpe, jobs, sharding, vector_search, warc
 
 
-@pytest.mark.parametrize("block_bytes", [1000, byte_bpe.BLOCK_BYTES])
-def test_token_ids_match_the_library_and_decode_to_the_text(spark, block_bytes):
+@pytest.mark.parametrize(("block_bytes", "shared"), [(1000, 0), (1000, 50), (byte_bpe.BLOCK_BYTES, byte_bpe.SHARED_WORDS)])
+def test_token_ids_match_the_library_and_decode_to_the_text(spark, block_bytes, shared):
     ranks = jobs.token_ranks()
     library = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = odd_documents(spark)
-    ids = byte_bpe.encode(docs, ranks, block_bytes=block_bytes)
+    ids = byte_bpe.encode(docs, ranks, block_bytes=block_bytes, shared=shared, decoded=True)
+    assert ids.where(F.col("decoded") != byte_bpe.decode(F.col("ids"), ranks)).isEmpty()
     rows = ids.select("doc_id", "ids", byte_bpe.decode(F.col("ids"), ranks).alias("bytes"), byte_bpe.ids_digest(F.col("ids")).alias("sha")).collect()
     texts = collections.Counter((d["doc_id"], (d["text"] or "").encode()) for d in docs.collect())
     assert collections.Counter((r["doc_id"], bytes(r["bytes"])) for r in rows) == texts
@@ -31,6 +32,16 @@ def test_token_ids_match_the_library_and_decode_to_the_text(spark, block_bytes):
     assert byte_bpe.encode(no_documents(spark), ranks).count() == 0
 
 
+def test_neighbours_in_a_tight_cluster():
+    """400 vectors that differ by about 0.0001 in each component, among others."""
+    rng = np.random.default_rng(2)
+    vectors = vector_search._unit(np.concatenate([rng.normal(size=32) + 1e-4 * rng.normal(size=(400, 32)), rng.normal(size=(400, 32))]))
+    found, _ = vector_search.Graph.build(vectors).search(vectors[:400:20], vector_search.SEARCH_BEAM)
+    away = ((vectors[:400:20, None] - vectors) ** 2).sum(axis=2)
+    hits = sum(len(set(np.argsort(row)[:5]) & set(ids[:5])) for row, ids in zip(away, found, strict=True))
+    assert hits >= 90
+
+
 def test_vector_search_finds_the_nearest(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 16)).astype(np.float32)

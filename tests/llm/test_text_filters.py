@@ -22,11 +22,11 @@ def test_held_out_documents_get_their_language(spark):
 
 
 def test_language_of_odd_texts(spark):
-    docs = odd_documents(spark)
+    docs = odd_documents(spark).select("text").unionByName(spark.createDataFrame([("½ ² Ⅷ",)], "text string"))
     samples = {"en": b"the cat sat on the mat and the dog " * 9, "de": "die katze saß auf der matte und der hund ".encode() * 9}
     found = docs.select("text", language_id.predict_language(F.col("text"), samples).alias("p")).select("text", "p.*").collect()
     for row in found:
-        letters = any(c.isalpha() for c in row["text"] or "")
+        letters = any(c.isalpha() for c in row["text"] or "")  # not so for signs like ½ and Ⅷ
         assert (row["lang_pred"] == "und") == (not letters) and 0 <= row["score"] <= 1
         assert letters or not row["accepted"]
     assert language_id.train(no_documents(spark)) == {}
@@ -103,6 +103,16 @@ def test_short_pages_lose_boilerplate_and_copied_texts_stay(spark):
     assert out == {i: text.removesuffix(f"\n{notice}") for i, text, _ in pages + copies + short}
 
 
+def test_a_notice_longer_than_its_pages_goes(spark):
+    """It is the longest line of every page on 60 sites.  Where a second one always stands beside it, both stay."""
+    notice, other = prose(9, 80), prose(8, 70)
+    pages = [(i, f"{notice}\n{prose(i + 50, 12)}", f"s{i}") for i in range(60)]
+    pairs = [(i + 100, f"{notice[::-1]}\n{prose(i + 150, 12)}\n{other}", f"s{i}") for i in range(60)]
+    docs = spark.createDataFrame(pages + pairs, "doc_id long, text string, source string")
+    out = {r["doc_id"]: r["text"] for r in line_dedup.remove_boilerplate(docs).collect()}
+    assert out == {i: text.removeprefix(f"{notice}\n") for i, text, _ in pages + pairs}
+
+
 def test_boilerplate_in_odd_and_no_documents(spark):
     out = line_dedup.remove_boilerplate(odd_documents(spark), removed_col="count", min_sites=2)
     assert out.count() == 16 and out.columns == odd_documents(spark).columns
@@ -115,9 +125,11 @@ def test_resampling_prefers_the_target(spark):
     chosen = resampling.resample(docs, docs.where("doc_id % 2 = 1"), 0.5)
     ids = [r["doc_id"] for r in chosen.collect()]
     assert len(ids) == 101 and sum(i is not None and i % 2 == 1 for i in ids) == 100
+    everything = {r["doc_id"] for r in resampling.resample(docs, docs.where("doc_id % 2 = 1"), 1.0).collect()}
+    assert everything == set(range(200))  # never texts without words
     again = resampling.resample(docs, docs.where("doc_id % 2 = 1"), 0.5)
     assert sorted(ids, key=str) == sorted((r["doc_id"] for r in again.collect()), key=str)
-    assert resampling.resample(odd_documents(spark), no_documents(spark), 1.0).count() == 16
+    assert resampling.resample(odd_documents(spark), no_documents(spark), 1.0).count() == 12
     assert resampling.resample(no_documents(spark), no_documents(spark), 0.5).count() == 0
 
 
