@@ -3,6 +3,10 @@
 Documents whose language can't be told go, then boilerplate lines, near-duplicates
 and documents with benchmark passages; what is left is tokenized.  Each
 stage's result is written to the shared checkpoint folder and read by the next.
+
+Null and empty texts have no language, so the first stage drops them; the others keep
+them.  Rows that repeat an id stay or go together.  An empty table passes through
+all stages.
 """
 
 from __future__ import annotations
@@ -11,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm import byte_bpe, decontamination, jobs, language_id, line_dedup, simhash
-from strata.llm.storage import written
+from strata.llm.storage import free_name, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is told with a clear margin; those without a letter go."""
     found = language_id.predict_language(F.col("text"), language_id.train(docs))
-    return docs.withColumn("_language", found).where("_language.accepted").select(*docs.columns)
+    name = free_name(docs, "language")
+    return docs.withColumn(name, found).where(F.col(name)["accepted"]).drop(name)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +43,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and its text as decoded from them."""
-    ranks = jobs.token_ranks()
-    encoded = byte_bpe.encode(docs, ranks)
-    text = byte_bpe.decode(F.col("ids"), ranks).cast("string")
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", text.alias("text"))
+    encoded = byte_bpe.encode(docs, jobs.token_ranks(), decoded=True)
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [
