@@ -241,11 +241,11 @@ def _runs_nearby(docs: DataFrame, length: int) -> DataFrame:
 def _with_found(texts: DataFrame, found: DataFrame) -> DataFrame:
     """``texts`` joined with what was ``found`` in some, by ``_id``.
 
-    Texts without a find go first.  Where their ids are few, Spark does that while it reads, and only texts that are needed
-    are exchanged; where they are many, both joins share one exchange.
+    Texts without a find go first.  The ids are a small table of their own, which Spark sends to all tasks while it is below its
+    limit for that; then only texts that are needed are exchanged.  Beyond the limit, both joins share one exchange.
     """
     same = F.col("id").eqNullSafe(F.col("_id"))
-    return texts.join(found.select("_id"), same, "left_semi").join(found, same)
+    return texts.join(written(found.select("_id"), "found-ids"), same, "left_semi").join(found, same)
 
 
 def _in_several(runs: DataFrame, new: Column) -> DataFrame:
