@@ -2,7 +2,8 @@
 
 Next to several builds lies a ``<name>.sql`` file: the same result stated
 in plain SQL over the input tables (written for DuckDB), used by the tests
-as an independent statement of what the build returns.  A file may refer
+as an independent statement of what the build returns.  Some start from cleaned
+tables (``silver_sales``, ``silver_products`` and ``product_history``).  A file may refer
 to another with ``{{other_name}}``, which ``reference_sql`` expands to a
 parenthesised subquery.
 """

@@ -6,7 +6,7 @@ LEFT JOIN {{silver_locations}} l ON l.cid = cst_key
 GROUP BY cst_id
 UNION ALL
 SELECT 'products', prd_key, count(*)
-FROM {{silver_products}} p
+FROM silver_products p
 LEFT JOIN {{silver_categories}} k ON k.id = cat_id
 WHERE prd_end_dt IS NULL
 GROUP BY prd_key

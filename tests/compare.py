@@ -6,11 +6,16 @@ import collections
 import datetime as dt
 import decimal
 import os
+import re
 
 import duckdb
+from pyspark.sql import SparkSession
 
+from strata.plans.silver import SOURCE_KEY, clean_products, clean_sales
 from strata.sources.schemas import BRONZE_SCHEMAS
+from strata.sources.tables import read_bronze
 
+CLEANED = ("silver_sales", "silver_products", "product_history")
 INPUT_TABLES = list(BRONZE_SCHEMAS) + ["extract_lines"]
 
 
@@ -36,8 +41,20 @@ def normalize(rows, drop=()):
     return collections.Counter(out)
 
 
+def cleaned_table(spark, folder: str, name: str):
+    """A cleaned table that reference SQL may start from; impossible dates are missing."""
+    products, sales = read_bronze(spark, folder, "crm_prd_info"), read_bronze(spark, folder, "crm_sales_details")
+    if name == "silver_sales":
+        return clean_sales(sales, strict_dates=False).toArrow()
+    history = clean_products(products, sales, keep_source_key=True)
+    return (history.withColumnRenamed(SOURCE_KEY, "source_key") if name == "product_history" else history.drop(SOURCE_KEY)).toArrow()
+
+
 def duckdb_rows(sql: str, folder: str, tables=INPUT_TABLES):
     con = duckdb.connect()
+    for name in CLEANED:
+        if re.search(rf"\b{name}\b", sql):
+            con.register(name, cleaned_table(SparkSession.active(), folder, name))
     for table in tables:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     cur = con.execute(sql)
