@@ -32,8 +32,3 @@ def distinct_values(df: DataFrame, cols: Sequence[str], name_col: str = "column_
         ids=[], values=list(cols), variableColumnName=name_col, valueColumnName=value_col
     )
     return stacked.distinct()
-
-
-def distinct_rows(df: DataFrame, *cols) -> DataFrame:
-    """Distinct tuples over the given columns or expressions."""
-    return df.select(*cols).distinct()

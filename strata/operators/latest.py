@@ -40,24 +40,7 @@ def keep_latest(df: DataFrame, key: str, date_col: str, null_is_newest: bool = T
     )
 
 
-def drop_null_keys(df: DataFrame, *keys: str) -> DataFrame:
-    """Rows whose business keys are all present."""
-    cond = None
-    for k in keys:
-        cond = F.col(k).isNotNull() if cond is None else cond & F.col(k).isNotNull()
-    return df.where(cond) if cond is not None else df
-
 
 def lookup_by_key(df: DataFrame, key: str, value) -> DataFrame:
     """Every row whose ``key`` equals ``value``; NULL keys never match."""
     return df.where(F.col(key) == F.lit(value))
-
-
-def current_rows(df: DataFrame, end_col: str) -> DataFrame:
-    """The open versions: rows whose end date is NULL."""
-    return df.where(F.col(end_col).isNull())
-
-
-def sort_rows(df: DataFrame, *cols: str) -> DataFrame:
-    """Ascending multi-column sort with NULLs last (range-partitioned by Spark)."""
-    return df.orderBy(*[F.asc_nulls_last(c) for c in cols])

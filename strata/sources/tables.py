@@ -52,15 +52,10 @@ def describe_columns(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def describe_table(spark: SparkSession, table: str) -> DataFrame:
-    """Column listing of a catalog table."""
-    return describe_columns(spark.table(table))
-
 
 __all__ = [
     "MAX_TEXT_LENGTH",
     "describe_columns",
-    "describe_table",
     "enforce_schema",
     "read_bronze",
     "read_bronze_tables",
