@@ -64,7 +64,7 @@ def log_load(spark: SparkSession, name: str, results: list[LoadResult], seconds:
     append_rows(spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), table)
     for r in results:
         level = logging.INFO if r.status == "loaded" else logging.ERROR
-        log.log(level, "%s.%s %s: %d rows, %.1f s %s", r.layer, r.table_name, r.status, r.rows, r.seconds, r.error or "")
+        log.log(level, "%s load, %s %s: %d rows, %.1f s %s", name, r.table_name, r.status, r.rows, r.seconds, r.error or "")
     log.info("%d tables in %.1f s", len(results), seconds)
 
 
