@@ -1,4 +1,4 @@
-"""Reports on sales: margins, baskets, cohorts, months and shipping times.
+"""Reports on sales: margins, baskets, cohorts, customers, months and shipping times.
 
 Each ``report_*`` function takes DataFrames; the job of the same name without the prefix
 reads its tables from a folder of Parquet tables.  Sales dates of eight digits
@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
-from strata.plans.gold import build_dim_customers, build_dim_products
+from strata.operators.numbering import asc, dense_number
+from strata.plans.gold import build_dim_customers, build_dim_products, build_fact_sales
 from strata.plans.gold.star import SALES
 from strata.plans.silver import build_silver, clean_sales
+from strata.sources.catalog import staged
 from strata.sources.tables import read_bronze, read_bronze_tables
 
 #: Products of an order that one task pairs with as many others, about.
@@ -105,6 +107,32 @@ def report_customer_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame
     return cohorts.select("cohort_month", "months_since", size.alias("cohort_size"), "customers", "sales_amount")
 
 
+def report_customer_value_scores(sales: DataFrame, customers: DataFrame, scores: int = 5) -> DataFrame:
+    """Each buying customer's latest order, orders and amount, and a score from 1 to ``scores`` for each of the three.
+
+    A score tells in which fifth of the customers one stands, by the share of those with a smaller value.  It follows
+    from the values at the borders of the fifths; these are found by numbering all values over the whole cluster,
+    and only they are brought to the driver.
+    """
+    known = customers.select(F.col("cst_id").alias("sls_cust_id")).distinct()
+    orders = sales.where("sls_order_dt IS NOT NULL").groupBy("sls_cust_id", "sls_ord_num").agg(F.max("sls_order_dt").alias("last"), _total("sls_sales").alias("amount"))
+    buyers = orders.groupBy("sls_cust_id").agg(F.max("last").alias("last_order_date"), F.count("sls_ord_num").alias("orders"), F.sum("amount").alias("sales_amount"))
+    buyers = staged(buyers.join(known, "sls_cust_id", "left_semi"), "buyers")
+    measures = {"recency": F.unix_date("last_order_date").cast("long"), "frequency": F.col("orders"), "monetary": F.col("sales_amount")}
+
+    values = buyers.select(F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()])))
+    count = buyers.count()
+    borders = [-(-count * i // scores) for i in range(1, scores)]
+    placed = dense_number(values, "place", [asc("value")], ["measure"]).where(F.col("place").isin(borders)).collect()
+    at = {(r["measure"], r["place"]): r["value"] for r in placed}
+
+    def score(name: str) -> Column:
+        above = [(measures[name] > at[name, place]).cast("int") for place in borders if count]
+        return sum(above, F.lit(1)).alias(name)
+
+    return buyers.select(F.col("sls_cust_id").alias("customer_id"), "last_order_date", "orders", "sales_amount", *[score(name) for name in measures])
+
+
 def report_repeated_sales_lines(sales: DataFrame) -> DataFrame:
     """Raw sales lines that occur more than once, each with its number of copies."""
     return sales.groupBy(*sales.columns).agg(F.count("*").alias("copies")).where("copies > 1")
@@ -127,6 +155,24 @@ def sales_with_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.build(tables, salt_cols=["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_quantity"])
 
 
+def report_customer_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFrame:
+    """Orders, units, amount and first and last order date of every customer row, and of the facts without a customer.
+
+    Facts are summed by customer and order first, so distinct orders are counted without sending all facts of a customer to one task.
+    """
+    orders = fact.groupBy("customer_key", "order_number").agg(
+        _total("quantity").alias("quantity"), _total("sales_amount").alias("sales_amount"), F.min("order_date").alias("first"), F.max("order_date").alias("last")
+    )
+    sums = orders.groupBy(F.col("customer_key").alias("of")).agg(
+        F.count("order_number").alias("orders"), F.sum("quantity").alias("quantity"), F.sum("sales_amount").alias("sales_amount"),
+        F.min("first").alias("first_order_date"), F.max("last").alias("last_order_date"),
+    )
+    # Sums without a customer match none, and stay as a row of their own.
+    joined = dim_customers.select("customer_key", "customer_id").join(sums, F.col("customer_key") == F.col("of"), "full")
+    totals = [F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "quantity", "sales_amount")]
+    return joined.select("customer_key", "customer_id", *totals, "first_order_date", "last_order_date")
+
+
 def report_sales_by_month(fact: DataFrame) -> DataFrame:
     """Amount, units and distinct orders per order month, category and country."""
     groups = [_month("order_date").alias("order_month"), "category", "country"]
@@ -173,6 +219,19 @@ def customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_customer_cohorts(_sales(spark, source_dir), read_bronze(spark, source_dir, "crm_cust_info"))
 
 
+def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return report_customer_value_scores(_sales(spark, source_dir), read_bronze(spark, source_dir, "crm_cust_info"))
+
+
+def customer_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    bronze = read_bronze_tables(spark, source_dir)
+    silver = build_silver(bronze)
+    customers = build_dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
+    products = build_dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
+    sales = clean_sales(bronze["crm_sales_details"], strict_dates=False)
+    return report_customer_sales(build_fact_sales(sales, products, customers), customers)
+
+
 def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return report_repeated_sales_lines(read_bronze(spark, source_dir, "crm_sales_details"))
 

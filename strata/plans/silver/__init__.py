@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
@@ -35,22 +35,41 @@ def load_timestamp(load_ts: dt.datetime | None = None) -> Column:
     return F.lit(load_ts.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def _customer_columns() -> list[Column]:
+    return [
+        F.col("cst_id"),
+        F.col("cst_key"),
+        C.trim_text("cst_firstname").alias("cst_firstname"),
+        C.trim_text("cst_lastname").alias("cst_lastname"),
+        C.decode("cst_marital_status", C.MARITAL_STATUS_LABELS).alias("cst_marital_status"),
+        C.decode("cst_gndr", C.GENDER_LABELS).alias("cst_gndr"),
+    ]
+
+
 def clean_customers(cust: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
     """Newest record per customer id, names trimmed, codes decoded.
 
     Rows without an id are dropped; a NULL create date counts as newest.
     """
     latest = keep_latest(cust, "cst_id", "cst_create_date", null_is_newest=True)
-    return latest.select(
-        "cst_id",
-        "cst_key",
-        C.trim_text("cst_firstname").alias("cst_firstname"),
-        C.trim_text("cst_lastname").alias("cst_lastname"),
-        C.decode("cst_marital_status", C.MARITAL_STATUS_LABELS).alias("cst_marital_status"),
-        C.decode("cst_gndr", C.GENDER_LABELS).alias("cst_gndr"),
-        "cst_create_date",
-        load_timestamp(load_ts).alias("dwh_create_date"),
+    return latest.select(*_customer_columns(), "cst_create_date", load_timestamp(load_ts).alias("dwh_create_date"))
+
+
+def customer_versions(cust: DataFrame) -> DataFrame:
+    """Every distinct cleaned record of every customer, with the days it was valid.
+
+    A record ends the day before the customer's next later date.  Those of the newest date are current; a missing
+    date is newer than any.  Records of one date share their interval, so the next date is sought among a
+    customer's dates, of which there are no more than days in the calendar.
+    """
+    versions = cust.where("cst_id IS NOT NULL").select(*_customer_columns(), F.col("cst_create_date").alias("valid_from")).distinct()
+    dates = cust.where("cst_id IS NOT NULL").select(F.col("cst_id").alias("_id"), F.col("cst_create_date").alias("_from")).distinct()
+    later = Window.partitionBy("_id").orderBy(F.col("_from").asc_nulls_last())
+    dates = dates.select(
+        "_id", "_from", F.date_sub(F.lead("_from").over(later), 1).alias("valid_to"), F.lead(F.lit(False), 1, True).over(later).alias("is_current")
     )
+    joined = versions.join(dates, (F.col("cst_id") == F.col("_id")) & F.col("valid_from").eqNullSafe(F.col("_from")))
+    return joined.select(*versions.columns, "valid_to", "is_current")
 
 
 def clean_products(prd: DataFrame, sales: DataFrame | None = None, load_ts: dt.datetime | None = None,
@@ -173,6 +192,11 @@ def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _replaced(clean_customers(read_bronze(spark, source_dir, "crm_cust_info")), "crm_cust_info")
 
 
+def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Replace silver.customer_history with every version of every customer."""
+    return _replaced(customer_versions(read_bronze(spark, source_dir, "crm_cust_info")), "customer_history")
+
+
 def silver_products(spark: SparkSession, source_dir: str) -> DataFrame:
     products, sales = (read_bronze(spark, source_dir, table) for table in ("crm_prd_info", "crm_sales_details"))
     return _replaced(clean_products(products, sales), "crm_prd_info")
