@@ -94,9 +94,9 @@ def merged_ids(word: Column, ranks: RankMap) -> Column:
 
 @dataclass(frozen=True)
 class SharedWords:
-    """Words folded beforehand, and the ids of all of them in a row."""
+    """Words folded beforehand, with one character for each byte, and the ids of all of them in a row."""
 
-    numbers: dict[str, int]
+    words: pa.Array
     ids: np.ndarray
     lengths: np.ndarray
 
@@ -122,8 +122,7 @@ def shared_words(texts: DataFrame, ranks: RankMap, limit: int = SHARED_WORDS, do
     frequent = counts.orderBy(F.desc("n"), "word").limit(limit).select("word").repartition(4 * texts.sparkSession.sparkContext.defaultParallelism)
     folded = frequent.select("word", merged_ids(F.col("word"), ranks).alias("ids")).toArrow()
     ids = folded["ids"].combine_chunks()
-    numbers = {w.encode("latin-1").decode(): i for i, w in enumerate(folded["word"].to_pylist())}
-    return SharedWords(numbers, ids.flatten().to_numpy().astype(np.int32), ids.value_lengths().to_numpy().astype(np.int64))
+    return SharedWords(folded["word"].combine_chunks(), ids.flatten().to_numpy().astype(np.int32), ids.value_lengths().to_numpy().astype(np.int64))
 
 
 class _Numbers(dict):
@@ -141,9 +140,10 @@ class _Numbers(dict):
         return number
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int, shared: dict[str, int]) -> Iterator[pa.RecordBatch]:
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int, known: pa.Array) -> Iterator[pa.RecordBatch]:
     """One row for each block: its distinct words, ids of its rows, and the word numbers of each row."""
     split = regex.compile(SPLIT_PATTERN)
+    shared = {w.as_py().encode("latin-1").decode(): i for i, w in enumerate(known)}
     numbers, keys, uses, size = _Numbers(shared), [], [], 0
 
     def block() -> pa.RecordBatch:
@@ -246,9 +246,9 @@ def encode(
     kind = docs.schema[id_col].dataType.simpleString()
     texts, literal = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")), RankMap(ranks)
     known = shared_words(texts, literal, shared)
-    numbers, known_ids, known_lengths = known.numbers, known.ids, known.lengths
+    words, known_ids, known_lengths = known.words, known.ids, known.lengths
     shape = f"words array<string>, long_words array<struct<number: int, word: binary>>, keys array<{kind}>, uses array<binary>"
-    blocks = texts.mapInArrow(lambda batches: _blocks(batches, block_bytes, numbers), shape)
+    blocks = texts.mapInArrow(lambda batches: _blocks(batches, block_bytes, words), shape)
     ids = F.transform("words", lambda w: F.when(w == "", F.array().cast("array<int>")).otherwise(merged_ids(w, literal)))
     blocks = blocks.select(ids.alias("ids"), "long_words", "keys", "uses")
     shape = f"key {kind}, ids array<int>" + (", decoded binary" if decoded else "")
