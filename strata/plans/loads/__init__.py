@@ -136,20 +136,22 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def run_silver_load(spark: SparkSession, read: Callable[[str], DataFrame], as_of: dt.date | None = None,
-                    load_ts: dt.datetime | None = None, namespace: str = "silver", write=full_refresh) -> LayerLoad:
+                    load_ts: dt.datetime | None = None, namespace: str = "silver", write=full_refresh,
+                    strict_dates: bool = True) -> LayerLoad:
     """Build the six silver tables from the bronze tables that ``read`` gives by name, and write each one.
 
     A bronze table that can't be read fails only the silver tables that need it.
     ``load_ts`` (default: now) stamps every row of the run; ``as_of``
     (default: today) bounds birth dates.  ``write`` replaces each table
-    (default) or appends to it.
+    (default) or appends to it.  Without ``strict_dates`` an impossible sales date is
+    stored as NULL instead of failing its table.
     """
     ensure_namespaces(spark, namespace)
     ensure_tables(spark, namespace, SILVER_SCHEMAS)
     load_ts = load_ts or dt.datetime.now()
     as_of = as_of or dt.date.today()
     started = time.perf_counter()
-    builds = silver_builds(read, as_of, load_ts)
+    builds = silver_builds(read, as_of, load_ts, strict_dates)
     results = [load_isolated(spark, namespace, table, build, write=write) for table, build in builds.items()]
     load = LayerLoad(results, time.perf_counter() - started)
     log_load(spark, namespace, load.tables, load.seconds)
@@ -242,14 +244,21 @@ def snapshot_shape(df: DataFrame, name: str) -> DataFrame:
 
 def materialize_gold_tables(spark: SparkSession, source_dir: str, namespace: str = STORED_GOLD_NAMESPACE,
                             **numbering) -> DataFrame:
-    """Store the gold dimensions and fact as tables with the snapshot schemas.
+    """Store the gold dimensions and fact, built from ``source_dir``'s bronze tables, with the snapshot schemas."""
+    silver = build_silver(read_bronze_tables(spark, source_dir), dt.date.today(), dt.datetime.now())
+    rows = [(r.table_name, int(r.rows)) for r in store_gold_tables(spark, silver, namespace, **numbering)]
+    return spark.createDataFrame(rows, "table_name string, rows bigint")
+
+
+def store_gold_tables(spark: SparkSession, silver: dict[str, DataFrame], namespace: str = STORED_GOLD_NAMESPACE,
+                      **numbering) -> list[LoadResult]:
+    """Store the star of one set of silver tables.
 
-    Silver is built once; the dimensions are written first and the fact is
-    built from the stored dimensions, so all three carry the same keys.  If a
-    dimension fails, the fact keeps its previous rows too.
+    The dimensions are written first and the fact is built from the stored
+    dimensions, so all three carry the same keys.  If a dimension fails, the
+    fact keeps its previous rows too.
     """
     ensure_namespaces(spark, namespace)
-    silver = build_silver(read_bronze_tables(spark, source_dir), dt.date.today(), dt.datetime.now())
     results = []
     results.append(load_isolated(spark, namespace, "dim_customers", lambda: snapshot_shape(build_dim_customers(
         silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], **numbering), "dim_customers")))
@@ -264,8 +273,7 @@ def materialize_gold_tables(spark: SparkSession, source_dir: str, namespace: str
     else:
         kept = table_rows(spark, f"{namespace}.fact_sales")
         results.append(LoadResult(namespace, "fact_sales", "failed", kept, 0.0, "a dimension failed"))
-    rows = [(r.table_name, int(r.rows)) for r in results]
-    return spark.createDataFrame(rows, "table_name string, rows bigint")
+    return results
 
 
 # ---------------------------------------------------------------------------

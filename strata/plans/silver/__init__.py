@@ -143,23 +143,23 @@ def copy_categories(cat: DataFrame, load_ts: dt.datetime | None = None) -> DataF
     return cat.select("id", "cat", "subcat", "maintenance", load_timestamp(load_ts).alias("dwh_create_date"))
 
 
-def silver_builds(read: Callable[[str], DataFrame], as_of: dt.date | None = None,
-                  load_ts: dt.datetime | None = None) -> dict[str, Callable[[], DataFrame]]:
+def silver_builds(read: Callable[[str], DataFrame], as_of: dt.date | None = None, load_ts: dt.datetime | None = None,
+                  strict_dates: bool = True) -> dict[str, Callable[[], DataFrame]]:
     """A build for each silver table; each reads only the bronze tables it needs, when it is called."""
     return {
         "crm_cust_info": lambda: clean_customers(read("crm_cust_info"), load_ts),
         "crm_prd_info": lambda: clean_products(read("crm_prd_info"), read("crm_sales_details"), load_ts),
-        "crm_sales_details": lambda: clean_sales(read("crm_sales_details"), load_ts),
+        "crm_sales_details": lambda: clean_sales(read("crm_sales_details"), load_ts, strict_dates),
         "erp_cust_az12": lambda: clean_demographics(read("erp_cust_az12"), as_of, load_ts),
         "erp_loc_a101": lambda: clean_locations(read("erp_loc_a101"), load_ts),
         "erp_px_cat_g1v2": lambda: copy_categories(read("erp_px_cat_g1v2"), load_ts),
     }
 
 
-def build_silver(bronze: dict[str, DataFrame], as_of: dt.date | None = None,
-                 load_ts: dt.datetime | None = None) -> dict[str, DataFrame]:
+def build_silver(bronze: dict[str, DataFrame], as_of: dt.date | None = None, load_ts: dt.datetime | None = None,
+                 strict_dates: bool = True) -> dict[str, DataFrame]:
     """All six silver builds from the six bronze tables, keyed by table name."""
-    return {table: build() for table, build in silver_builds(bronze.__getitem__, as_of, load_ts).items()}
+    return {table: build() for table, build in silver_builds(bronze.__getitem__, as_of, load_ts, strict_dates).items()}
 
 
 def impossible_dates(sales: DataFrame) -> DataFrame:

@@ -127,14 +127,43 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def partitioned_store(spark: SparkSession, table: str, schema: StructType, partition: str) -> None:
+def partitioned_store(spark: SparkSession, table: str, schema: StructType, partition: str, location: str | None = None) -> None:
     """Make ``table``, when it is missing, with the columns of ``schema`` and a text column that its rows are stored by."""
     ensure_namespaces(spark, table.split(".")[0])
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    location = _quote(new_location(spark, table))
+    location = _quote(location or new_location(spark, table))
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, {partition} string) USING parquet PARTITIONED BY ({partition}) LOCATION {location}")
 
 
+def stored_tables(spark: SparkSession) -> list[str]:
+    """Names of all tables in the catalog whose rows lie where this module puts them; views are left out."""
+    found = []
+    for namespace in spark.catalog.listDatabases():
+        for table in spark.catalog.listTables(namespace.name):
+            if table.isTemporary or table.tableType == "VIEW":
+                continue
+            name = f"{namespace.name}.{table.name}"
+            details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+            if f"/_data/{namespace.name}/{table.name}/" in details.get("Location", ""):
+                found.append(name)
+    return found
+
+
+def rewrite_table(df: DataFrame, table: str) -> None:
+    """Replace the rows of an existing table by ``df``, which may read them; a table stored by a column stays so."""
+    spark = df.sparkSession
+    partition = next((c.name for c in spark.catalog.listColumns(table) if c.isPartition), None)
+    if partition is None:
+        full_refresh(df, table)
+        return
+    location = new_location(spark, table)
+    df.write.partitionBy(partition).parquet(location)
+    schema = df.drop(partition).schema
+    spark.sql(f"DROP TABLE {table}")
+    partitioned_store(spark, table, schema, partition, location)
+    spark.sql(f"MSCK REPAIR TABLE {table}")
+
+
 def refresh_together(tables: dict[str, DataFrame], namespace: str) -> dict[str, int]:
     """Replace the rows of several tables of ``namespace`` at once; returns the rows of each.
 
