@@ -37,6 +37,9 @@ SHARED_WORDS, SAMPLE_DOCUMENTS = 400_000, 20_000
 #: The fold's cost grows with the square of a word's length; longer words are merged by a library with a heap.
 LONG_WORD_BYTES = 128
 
+#: Characters of a plan that Spark keeps as text.  The ranks are part of the plan, and would fill the memory of Spark's driver.
+PLAN_CHARACTERS = 100_000
+
 _BUCKETS = 1 << 15
 _END_BITS = 16
 
@@ -241,8 +244,11 @@ def encode(
     Returns:
         One row per input row: the id as given, ``ids``, an array of ints, and ``decoded``, binary, if wanted.
         Null and empty texts have an empty array.  No special tokens are used.
+
+    Sets ``spark.sql.maxPlanStringLength`` for the session.
     """
     bound_batches()
+    docs.sparkSession.conf.set("spark.sql.maxPlanStringLength", PLAN_CHARACTERS)
     kind = docs.schema[id_col].dataType.simpleString()
     texts, literal = docs.select(F.col(id_col).alias("key"), F.col(text_col).alias("text")), RankMap(ranks)
     known = shared_words(texts, literal, shared)
