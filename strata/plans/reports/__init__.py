@@ -36,6 +36,14 @@ def _month(date: str) -> Column:
     return F.trunc(date, "month")
 
 
+def _of_known(sums: DataFrame, customers: DataFrame) -> DataFrame:
+    """Sums whose customer is one of ``customers``.
+
+    An inner join with distinct ids: Spark may move a semi join ahead of the sums, and then sends all lines of a customer to one task.
+    """
+    return sums.join(customers.select(F.col("cst_id").alias("sls_cust_id")).distinct(), "sls_cust_id")
+
+
 # Reports over silver sales ---------------------------------------------------
 
 def report_product_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -114,10 +122,9 @@ def report_customer_value_scores(sales: DataFrame, customers: DataFrame, scores:
     from the values at the borders of the fifths; these are found by numbering all values over the whole cluster,
     and only they are brought to the driver.
     """
-    known = customers.select(F.col("cst_id").alias("sls_cust_id")).distinct()
     orders = sales.where("sls_order_dt IS NOT NULL").groupBy("sls_cust_id", "sls_ord_num").agg(F.max("sls_order_dt").alias("last"), _total("sls_sales").alias("amount"))
     buyers = orders.groupBy("sls_cust_id").agg(F.max("last").alias("last_order_date"), F.count("sls_ord_num").alias("orders"), F.sum("amount").alias("sales_amount"))
-    buyers = staged(buyers.join(known, "sls_cust_id", "left_semi"), "buyers")
+    buyers = staged(_of_known(buyers, customers), "buyers")
     measures = {"recency": F.unix_date("last_order_date").cast("long"), "frequency": F.col("orders"), "monetary": F.col("sales_amount")}
 
     values = buyers.select(F.inline(F.array(*[F.struct(F.lit(name).alias("measure"), value.alias("value")) for name, value in measures.items()])))

@@ -38,6 +38,25 @@ def test_margin_takes_the_cost_of_the_order_date(spark):
     assert {tuple(r) for r in found.collect()} == {("P", 6, 120, 3, 24, 36), ("Q", 1, 0, 0, 0, 0), (None, 1, 3, 0, 0, 0)}
 
 
+@pytest.mark.parametrize("report", [reports.report_customer_cohorts, reports.report_customer_value_scores])
+def test_sales_are_summed_before_customers_are_looked_up(spark, monkeypatch, report):
+    """Otherwise all lines of a large customer meet in one task."""
+    stored = []
+    monkeypatch.setattr(reports, "staged", lambda df, name: stored.append(df) or df)
+    sales = spark.createDataFrame([("S1", 1, DAY, 5)], "sls_ord_num string, sls_cust_id long, sls_order_dt date, sls_sales int")
+    found = report(sales, spark.range(3).withColumnRenamed("id", "cst_id"))
+    plan = (stored or [found])[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 1
+    # Customers are reduced to their distinct ids, which is one aggregate; the sums must be others.
+    assert plan[plan.index("Join") :].count("Aggregate") > 1
+
+
+def test_copies_in_many_tasks(spark):
+    lines = [("a", 1)] * 50 + [(f"b{i}", None) for i in range(50)] + [("b7", None), ("a", None), (None, None), (None, None)]
+    found = reports.report_repeated_sales_lines(spark.createDataFrame(lines, "sls_ord_num string, sls_sales int"), task_lines=9)
+    assert {tuple(r) for r in found.collect()} == {("a", 1, 50), ("b7", None, 2), (None, None, 2)}
+
+
 @pytest.mark.parametrize("block", [1000, 3])
 def test_pairs_of_a_large_order(spark, block):
     lines = [("big", f"p{i:02}") for i in range(20)] * 2 + [("small", "p01"), ("small", "p00"), ("single", "p00"), (None, "p05"), ("small", None)]
