@@ -105,9 +105,7 @@ def report_customer_cohorts(sales: DataFrame, customers: DataFrame) -> DataFrame
     Lines without an order date, or of customers that ``customers`` doesn't have, are left out.
     """
     months = sales.where("sls_order_dt IS NOT NULL").groupBy("sls_cust_id", _month("sls_order_dt").alias("month"))
-    months = months.agg(_total("sls_sales").alias("amount")).join(
-        customers.select(F.col("cst_id").alias("sls_cust_id")).distinct(), "sls_cust_id", "left_semi"
-    )
+    months = _of_known(months.agg(_total("sls_sales").alias("amount")), customers)
     months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("sls_cust_id")))
     since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
     cohorts = months.groupBy("cohort_month", since.alias("months_since")).agg(F.count("*").alias("customers"), F.sum("amount").alias("sales_amount"))
