@@ -10,6 +10,7 @@ product with a large share of all lines is looked up a few times only.
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,9 @@ from strata.sources.tables import read_bronze, read_bronze_tables
 #: Products of an order that one task pairs with as many others, about.
 BASKET_BLOCK = 1_000
 
+#: Lines that one task compares with each other when copies are counted, about.
+COUNTED_LINES = 1_000_000
+
 
 def _total(value: Column | str) -> Column:
     """A sum that is 0 over no values."""
@@ -138,9 +142,15 @@ def report_customer_value_scores(sales: DataFrame, customers: DataFrame, scores:
     return buyers.select(F.col("sls_cust_id").alias("customer_id"), "last_order_date", "orders", "sales_amount", *[score(name) for name in measures])
 
 
-def report_repeated_sales_lines(sales: DataFrame) -> DataFrame:
-    """Raw sales lines that occur more than once, each with its number of copies."""
-    return sales.groupBy(*sales.columns).agg(F.count("*").alias("copies")).where("copies > 1")
+def report_repeated_sales_lines(sales: DataFrame, task_lines: int = COUNTED_LINES) -> DataFrame:
+    """Raw sales lines that occur more than once, each with its number of copies.
+
+    Few lines are alike, so a task that counts them remembers nearly all it reads.  Lines are therefore dealt out evenly first, about
+    ``task_lines`` to a task; copies of one line are spread too, and counted in each task before their counts meet.
+    """
+    tasks = math.ceil(sales.count() / task_lines) or 1
+    dealt = sales.withColumn("_line", F.monotonically_increasing_id()).repartition(tasks, "_line")
+    return dealt.groupBy(*sales.columns).agg(F.count("*").alias("copies")).where("copies > 1")
 
 
 # Reports over the gold star ----------------------------------------------------
