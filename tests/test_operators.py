@@ -112,6 +112,15 @@ def test_rank_within_groups_newest_first(spark):
         assert keyed == sorted(keyed)
 
 
+def test_numbering_exchanges_each_column_once(spark):
+    """Nor does it number rows a second time for groups of copies that aren't there."""
+    df = spark.createDataFrame([(i % 7, f"v{i}") for i in range(50)], "k bigint, v string")
+    numbered = dense_number(df, "n", [asc("k")], rows_per_bucket=10)
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window [sum(_n") == 1 and "Union" not in plan
+    assert [r["k"] for r in numbered.orderBy("n").collect()] == sorted(i % 7 for i in range(50))
+
+
 def test_lookup_join_with_salted_hot_keys_matches_plain_join(spark):
     rnd = random.Random(3)
     left_rows = [(i, rnd.choice([1, 1, 1, 1, 2, 3, None, 9])) for i in range(400)]
