@@ -169,8 +169,11 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int, known: pa.Array
             uses.append(np.fromiter(map(numbers.__getitem__, split.findall(text.as_py() or "")), np.int32).tobytes())
             size += text.as_buffer().size if text.is_valid else 0
             if size >= block_bytes:
-                yield block()
+                full = block()
+                # What the block was made from goes before Spark takes it over.
                 numbers, keys, uses, size = _Numbers(shared), [], [], 0
+                yield full
+                del full
     if keys:
         yield block()
 
@@ -184,7 +187,7 @@ def _pieces(ranks: dict[bytes, int]) -> list[bytes]:
 
 
 def _deal(
-    batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], shared_ids: np.ndarray, shared_lengths: np.ndarray, decoded: bool
+    batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int], shared_ids: np.ndarray, shared_lengths: np.ndarray, decoded: bool, packed: bool
 ) -> Iterator[pa.RecordBatch]:
     """The ids of each row of a block, from those of the block's words; if wanted, the bytes that they stand for."""
     library, pieces = None, _pieces(ranks) if decoded else []
@@ -218,7 +221,7 @@ def _deal(
                     out.append(flat[np.repeat(starts[words] - ends + n, n) + np.arange(ends[-1] if len(n) else 0)])
                 sizes = np.cumsum([0, *map(len, out)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate(out).astype(np.int32)))
-                columns = {"key": keys[at : at + 256], "ids": ids}
+                columns = {"key": keys[at : at + 256], "ids": pa.array([x.astype("<u4").tobytes() for x in out], pa.binary()) if packed else ids}
                 if decoded:
                     columns["decoded"] = pa.array([b"".join(map(pieces.__getitem__, ids.tolist())) for ids in out], pa.binary())
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
@@ -232,6 +235,7 @@ def encode(
     block_bytes: int = BLOCK_BYTES,
     shared: int = SHARED_WORDS,
     decoded: bool = False,
+    packed: bool = False,
 ) -> DataFrame:
     """The token ids of each whole text.
 
@@ -240,6 +244,7 @@ def encode(
         ranks: token bytes and their ranks, which are the ids.  Every single byte must be a token.
         shared: how many frequent words are folded once for all blocks.
         decoded: whether to add what ``decode`` gives for the ids, which costs less here.
+        packed: whether ``ids`` is binary, four bytes for each id with the lowest first, as token files hold them.
 
     Returns:
         One row per input row: the id as given, ``ids``, an array of ints, and ``decoded``, binary, if wanted.
@@ -257,8 +262,8 @@ def encode(
     blocks = texts.mapInArrow(lambda batches: _blocks(batches, block_bytes, words), shape)
     ids = F.transform("words", lambda w: F.when(w == "", F.array().cast("array<int>")).otherwise(merged_ids(w, literal)))
     blocks = blocks.select(ids.alias("ids"), "long_words", "keys", "uses")
-    shape = f"key {kind}, ids array<int>" + (", decoded binary" if decoded else "")
-    dealt = blocks.mapInArrow(lambda batches: _deal(batches, ranks, known_ids, known_lengths, decoded), shape)
+    shape = f"key {kind}, ids {'binary' if packed else 'array<int>'}" + (", decoded binary" if decoded else "")
+    dealt = blocks.mapInArrow(lambda batches: _deal(batches, ranks, known_ids, known_lengths, decoded, packed), shape)
     return dealt.withColumnRenamed("key", id_col)
 
 

@@ -73,12 +73,11 @@ def resample_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text decoded from them."""
     ranks = token_ranks()
-    ids = F.col("ids")
-    encoded = byte_bpe.encode(table(spark, sf_dir, "documents"), ranks, decoded=True)
+    encoded = byte_bpe.encode(table(spark, sf_dir, "documents"), ranks, decoded=True, packed=True)
     return encoded.select(
         "doc_id",
-        F.size(ids).cast("long").alias("n_tokens"),
-        byte_bpe.ids_digest(ids).alias("ids_sha256"),
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -32,6 +32,14 @@ def test_token_ids_match_the_library_and_decode_to_the_text(spark, block_bytes,
     assert byte_bpe.encode(no_documents(spark), ranks).count() == 0
 
 
+def test_packed_ids(spark):
+    ranks = jobs.token_ranks()
+    docs = odd_documents(spark)
+    listed = byte_bpe.encode(docs, ranks, block_bytes=1000, shared=50).collect()
+    packed = byte_bpe.encode(docs, ranks, block_bytes=1000, shared=50, packed=True).collect()
+    assert sorted((str(r["doc_id"]), np.array(r["ids"], "<u4").tobytes()) for r in listed) == sorted((str(r["doc_id"]), bytes(r["ids"])) for r in packed)
+
+
 def test_neighbours_in_a_tight_cluster():
     """400 vectors that differ by about 0.0001 in each component, among others."""
     rng = np.random.default_rng(2)
