@@ -170,7 +170,8 @@ def fit(vectors: DataFrame, k: int, col: str = "vector") -> Whitening | None:
         return None
     n, sums, matrix = found
     values, components = leading(matrix, k)
-    real = values > len(matrix) * _EPS * 16 * np.trace(matrix)
+    # Bisection ends a little above zero where nothing varies.
+    real = (values > len(matrix) * _EPS * 16 * np.trace(matrix)) & (np.trace(matrix) > 0)
     return Whitening(n, sums, values[real], components[:, real], float(np.trace(matrix)))
 
 
