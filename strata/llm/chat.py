@@ -3,9 +3,8 @@
 Turns are marked by control strings.  The same strings inside a text are escaped, so
 formatted text always reads back as it was.  An example is a prefix of its
 conversation that ends with a reply of the assistant, and only that reply is
-trained on.  Prefixes overlap, and written out they would grow with the square of a
-conversation's length, so each turn is stored once and an example says how far
-it reaches; ``examples`` writes them out.
+trained on.  Prefixes overlap, so all examples of a conversation together grow with the
+square of its length.  They are made one at a time, from turns that are moved once.
 """
 
 from __future__ import annotations
@@ -15,10 +14,9 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.ordering import placed
 from strata.llm.storage import bound_batches
 
 START, BODY, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
@@ -41,58 +39,57 @@ def unescaped(text: str) -> str:
 def format_turns(
     rows: DataFrame, id_col: str = "conv_id", turn_col: str = "turn", role_col: str = "role", text_col: str = "text"
 ) -> DataFrame:
-    """The turns of all conversations as marked text, and the examples that end with them.
+    """All conversations as marked text, written out anew for each reply of the assistant.
 
     Returns:
-        One row per input row: the id as given; ``place``, its position from 0; ``formatted``; ``start``, the characters of
-        the conversation before it.  Turns of the assistant also have ``example``, a number from 1, and ``loss_start`` and
-        ``loss_end``, the range of the conversation's formatted characters that is trained on; these are null for others.
+        One row per reply: the id as given; ``example``, a number from 1; ``text``, the conversation up to the end of the
+        reply; ``start``, how many of its characters the example before it holds too; ``loss_start`` and ``loss_end``, the
+        range of characters that is trained on.  A conversation that does not end with a reply has one more row with all of
+        its text, where ``example`` and the range are null.
 
-    The formatted conversation is its turns joined in order.  Example n is all of it up to the end of its
-    turn.  Null roles and texts count as empty.  Turns without a number come last; those with one number, repeated rows
+    Null roles and texts count as empty.  Turns without a number come last; those with one number, repeated rows
     included, all stay, in an order that depends on their content alone.  Rows with a null id are one conversation.
     """
     role, text = (F.coalesce(F.col(c), F.lit("")) for c in (role_col, text_col))
     turns = rows.select(F.col(id_col).alias("id"), F.col(turn_col).alias("turn"), role.alias("role"), escaped(text).alias("body"))
-    head = F.concat(F.lit(START), escaped(F.col("role")), F.lit(BODY))
+    turns = turns.withColumn("formatted", F.concat(F.lit(START), escaped(F.col("role")), F.lit(BODY), "body", F.lit(END)))
+    turns = turns.withColumn("content", F.xxhash64("formatted"))
     trained = F.col("role") == TRAINED_ROLE
-    turns = turns.select("id", "turn", "role", head.alias("head"), "body", F.concat(head, "body", F.lit(END)).alias("formatted"))
-    order = [F.col("turn").isNull(), F.col("turn"), F.xxhash64("formatted")]
-    turns = placed(turns, "id", order, {"start": F.length("formatted"), "replies": trained.cast("int")})
-    loss_start = F.col("start") + F.length("head")
-    return turns.select(
+    ordered = Window.partitionBy("id").orderBy(F.col("turn").asc_nulls_last(), "content")
+    so_far, before = (ordered.rowsBetween(Window.unboundedPreceding, last) for last in (Window.currentRow, -1))
+    turns = turns.withColumn("end", F.sum(F.length("formatted")).over(so_far))
+    turns = turns.select(
+        "*",
+        F.collect_list("formatted").over(so_far).alias("prefix"),
+        F.count_if(trained).over(so_far).alias("replies"),
+        F.coalesce(F.max(F.when(trained, F.col("end"))).over(before), F.lit(0)).alias("start"),
+        F.lead("role").over(ordered).isNull().alias("last"),
+    )
+    loss_end = F.col("end") - len(END)
+    return turns.where(trained | F.col("last")).select(
         F.col("id").alias(id_col),
-        "place",
-        "formatted",
+        F.when(trained, F.col("replies")).alias("example"),
+        F.array_join("prefix", "").alias("text"),
         "start",
-        F.when(trained, F.col("replies") + 1).alias("example"),
-        F.when(trained, loss_start).alias("loss_start"),
-        F.when(trained, loss_start + F.length("body")).alias("loss_end"),
+        F.when(trained, loss_end - F.length("body")).alias("loss_start"),
+        F.when(trained, loss_end).alias("loss_end"),
     )
 
 
 def examples(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """Every example of ``format_turns`` written out: the id, ``example``, ``text``, ``loss_start`` and ``loss_end``.
-
-    The text of a conversation is repeated for each reply after it, so select the conversations of a batch first.
-    """
-    ends = turns.where("example is not null").select(F.col(id_col).alias("of"), F.col("place").alias("last"), "example", "loss_start", "loss_end")
-    parts = turns.select(id_col, "place", "formatted")
-    joined = ends.join(parts, F.col("of").eqNullSafe(F.col(id_col)) & (F.col("place") <= F.col("last")))
-    text = F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("place", "formatted"))), lambda p: p["formatted"]), "")
-    return joined.groupBy(id_col, "example", "loss_start", "loss_end").agg(text.alias("text")).select(
-        id_col, "example", "text", "loss_start", "loss_end"
-    )
+    """The rows of ``format_turns`` to train on: the id, ``example``, ``text``, ``loss_start`` and ``loss_end``."""
+    return turns.where("example is not null").select(id_col, "example", "text", "loss_start", "loss_end")
 
 
 def read_back(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
-    """Fingerprints of the conversations as they read in formatted text.
+    """Fingerprints of the conversations as they read in the texts of ``format_turns``.
 
     Returns:
         The id; ``n_turns``; ``turns_sha256`` of role, line end, text and line end of each turn; ``loss_chars`` and
         ``loss_sha256`` of all text that is trained on; ``formatted_chars``.
 
-    A hash needs a conversation's text in order, so one task reads it, turn by turn and without holding more than a batch.
+    Of each text, only what the example before it does not hold is read.  A hash needs a conversation's text in order, so one
+    task reads it, part by part and without holding more than a batch.
     """
     bound_batches()
     kind = turns.schema[id_col].dataType.simpleString()
@@ -123,5 +120,6 @@ def read_back(turns: DataFrame, id_col: str = "conv_id") -> DataFrame:
         if state is not None:
             yield row()
 
-    ordered = turns.repartition(id_col).sortWithinPartitions(id_col, "place")
-    return ordered.select(id_col, "formatted", "start", "loss_start", "loss_end").mapInArrow(digest, f"`{id_col}` {kind}, {_DIGESTS}")
+    added = F.substr("text", (F.col("start") + 1).cast("int")).alias("formatted")
+    parts = turns.select(id_col, added, "start", "loss_start", "loss_end")
+    return parts.repartition(id_col).sortWithinPartitions(id_col, "start").mapInArrow(digest, f"`{id_col}` {kind}, {_DIGESTS}")

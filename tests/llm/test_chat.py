@@ -60,6 +60,19 @@ def test_every_reply_has_all_that_came_before(turns):
     assert len(found) == wanted
 
 
+def test_whole_texts_are_written_out(turns):
+    start, end = "<|im_start|>{}<|im_sep|>", "<|im_end|>"
+    first = start.format("assistant") + "first" + end
+    second = first + start.format("assistant") + "second" + end
+    whole = second + start.format("user") + "left open" + end
+    found = turns.where("conv_id = 2").orderBy("start").select("example", "text", "start", "loss_start", "loss_end").collect()
+    assert [tuple(r) for r in found] == [
+        (1, first, 0, len(first) - len("first" + end), len(first) - len(end)),
+        (2, second, len(first), len(second) - len("second" + end), len(second) - len(end)),
+        (None, whole, len(second), None, None),
+    ]
+
+
 def test_no_conversations(spark):
     turns = chat.format_turns(spark.createDataFrame([], SHAPE))
     assert chat.read_back(turns).isEmpty() and chat.examples(turns).isEmpty()
