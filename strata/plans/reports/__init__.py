products_bought_together: pair products where orders already meet

Symptom: The report exchanged every order's products five times before it had a single pair, far more data than it reads.
Evidence: Over 5 million sales lines it wrote 621 MB and read 893 MB of shuffle data. Counting an order's products took an exchange and a join, and both sides of the pair join were exchanged again, although only orders of over 1,000 products need spreading.
Fix: Products are brought together by order once, counted by a window and paired there. Only orders too large for one block are exchanged again, into a set number of partitions so that they stay spread over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1396 -> 1161 s, shuffle 7.28 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 772 -> 440 MB; at 6 GB of input CPU 6493 -> 5042 s, shuffle 47.99 -> 33.75 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 1087 -> 859 s, shuffle 6.18 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 805 -> 474 MB.

@@ -83,22 +83,28 @@ def report_product_margin(sales: DataFrame, products: DataFrame) -> DataFrame:
 def report_products_bought_together(sales: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
     """Pairs of products that occur in one order: the orders with both, and those with each.
 
-    The products of an order are dealt to blocks, one for every ``block`` of them, and each pair of blocks is joined
-    by itself, so that an order of very many products is spread over many tasks.
+    Products are brought together by order once, and paired there.  Only orders of more than ``block`` products
+    are exchanged again: their products are dealt to blocks, one for every ``block`` of them, and each pair of blocks is
+    joined by itself, so that an order of very many products is spread over many tasks.
     """
-    baskets = sales.where("sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL").select("sls_ord_num", "sls_prd_key").distinct()
-    sizes = baskets.groupBy(F.col("sls_ord_num").alias("of")).agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    items = baskets.join(sizes, F.col("sls_ord_num") == F.col("of")).select(
-        F.col("sls_ord_num").alias("basket"), F.col("sls_prd_key").alias("product"), "blocks",
-        F.pmod(F.xxhash64("sls_prd_key"), F.col("blocks")).cast("int").alias("own"),
-    )
+    baskets = sales.where("sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL").select(F.col("sls_ord_num").alias("basket"), F.col("sls_prd_key").alias("product")).distinct()
+    items = baskets.withColumn("blocks", F.ceil(F.count("*").over(Window.partitionBy("basket")) / block).cast("int"))
+
+    small = items.where("blocks = 1")
+    pairs = small.select("basket", F.col("product").alias("product_a")).join(small.select("basket", F.col("product").alias("product_b")), "basket")
+
+    large = items.where("blocks > 1").withColumn("own", F.pmod(F.xxhash64("product"), F.col("blocks")).cast("int"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    first = items.select("basket", F.col("own").alias("left"), every.alias("right"), F.col("product").alias("product_a"))
-    second = items.select("basket", every.alias("left"), F.col("own").alias("right"), F.col("product").alias("product_b"))
-    pairs = first.join(second, ["basket", "left", "right"]).where("product_a < product_b")
-    pairs = pairs.groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
+    first = large.select("basket", F.col("own").alias("left"), every.alias("right"), F.col("product").alias("product_a"))
+    second = large.select("basket", every.alias("left"), F.col("own").alias("right"), F.col("product").alias("product_b"))
+    # A few rows make very many pairs here, so partitions must not be merged for holding little data; a set number prevents that.
+    keys, tasks = ["basket", "left", "right"], int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = first.repartition(tasks, *keys).join(second.repartition(tasks, *keys), keys)
+    pairs = pairs.unionByName(spread.drop("left", "right"))
+
+    pairs = pairs.where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders"))
     for side in ("a", "b"):
-        own = baskets.groupBy(F.col("sls_prd_key").alias(f"product_{side}")).agg(F.count("*").alias(f"orders_{side}"))
+        own = baskets.groupBy(F.col("product").alias(f"product_{side}")).agg(F.count("*").alias(f"orders_{side}"))
         pairs = pairs.join(own, f"product_{side}")
     return pairs.select("product_a", "product_b", "orders", "orders_a", "orders_b")
 

@@ -57,7 +57,7 @@ def test_copies_in_many_tasks(spark):
     assert {tuple(r) for r in found.collect()} == {("a", 1, 50), ("b7", None, 2), (None, None, 2)}
 
 
-@pytest.mark.parametrize("block", [1000, 3])
+@pytest.mark.parametrize("block", [1000, 20, 3])
 def test_pairs_of_a_large_order(spark, block):
     lines = [("big", f"p{i:02}") for i in range(20)] * 2 + [("small", "p01"), ("small", "p00"), ("single", "p00"), (None, "p05"), ("small", None)]
     found = reports.report_products_bought_together(spark.createDataFrame(lines, "sls_ord_num string, sls_prd_key string"), block).collect()
@@ -65,6 +65,19 @@ def test_pairs_of_a_large_order(spark, block):
     assert {tuple(r) for r in found if r["orders"] > 1} == {("p00", "p01", 2, 3, 2)}
 
 
+def test_small_orders_are_exchanged_once(spark):
+    """Products meet by order and are paired there; a large order is still spread over many tasks."""
+    sales = spark.createDataFrame([("S1", "a"), ("S1", "b")], "sls_ord_num string, sls_prd_key string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = reports.report_products_bought_together(sales)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    joined = [part.split("Exchange")[0] for part in plan.split("SortMergeJoin [basket")[1:]]
+    assert ["Window" in part for part in joined] == [True, False]
+    assert "REPARTITION_BY_NUM" in plan
+
+
 def test_months_and_shipping(spark):
     """Made-up facts: an order in two rows, one shipped late, one before its order date, one never; one without a country."""
     facts = [("S1", DAY, 1, 3, 10, 1, "Parts", "DE"), ("S1", DAY, 2, 3, 5, None, "Parts", "DE"), ("S2", DAY, 9, 3, 7, 1, "Parts", "DE"),
