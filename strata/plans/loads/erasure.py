@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import cleanse as C
@@ -84,10 +84,14 @@ def erase_from_warehouse(spark: SparkSession, bronze: dict[str, DataFrame], cst_
     report = []
     for table, rows in bronze.items():
         marked = person.mark(rows)
-        left = full_refresh(rows if marked is None else without_person(marked), f"bronze.{table}")
-        if marked is not None:
-            theirs = marked.where("_theirs").count()
-            report.append((table, 0, theirs, left) if SALES_ID in rows.columns else (table, theirs, 0, left))
+        if marked is None:
+            full_refresh(rows, f"bronze.{table}")
+            continue
+        # The person's rows are counted while the others are written, in one pass over the table.
+        found = Observation()
+        left = full_refresh(without_person(marked.observe(found, F.count_if("_theirs").alias("theirs"))), f"bronze.{table}")
+        theirs = found.get["theirs"]
+        report.append((table, 0, theirs, left) if SALES_ID in rows.columns else (table, theirs, 0, left))
 
     run_silver_load(spark, lambda table: spark.table(f"bronze.{table}"), strict_dates=False)
     run_publish_gold(spark)

@@ -52,6 +52,21 @@ def test_unknown_customer_changes_nothing(spark, people):
         assert stored.exceptAll(rows).isEmpty() and rows.exceptAll(stored).isEmpty()
 
 
+def test_tables_are_read_once(spark, people):
+    """The person's rows are counted in the pass that writes all others."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    tables = ("crm_sales_details", "erp_cust_az12", "erp_loc_a101")
+    watched = {table: spark.createDataFrame(people[table].rdd.map(counted), people[table].schema) for table in tables}
+    report = {r.table_name: r.erased + r.detached for r in erasure.erase_from_warehouse(spark, people | watched, 7).collect()}
+    assert [report[table] for table in tables] == [2, 2, 1]
+    assert read.value == sum(people[table].count() for table in tables)
+
+
 def test_no_stored_table_keeps_the_person(spark, monkeypatch):
     """All rebuilds fail, but the tables that were there before have lost the person."""
     source = data_dir("sf0.001")

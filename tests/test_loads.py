@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from compare import data_dir
 from strata.plans import loads, silver
 from strata.plans.loads import extracts
-from strata.sources.catalog import LOAD_ERRORS, full_refresh, load_isolated
+from strata.sources import catalog
+from strata.sources.catalog import LOAD_ERRORS, append_rows, full_refresh, load_isolated
 from strata.sources.schemas import BRONZE_SCHEMAS
 from strata.sources.tables import read_bronze
 
@@ -35,6 +36,16 @@ def test_failed_refresh_keeps_previous_rows(spark):
     assert spark.table(table).count() == 7
 
 
+def test_only_tables_that_were_added_to_are_counted(spark, monkeypatch):
+    """A replaced table holds what was written; an empty one too."""
+    counted = []
+    monkeypatch.setattr(catalog, "table_rows", lambda spark, table: counted.append(table) or spark.table(table).count())
+    assert [load_isolated(spark, "scratch_ns", "loaded", lambda n=n: spark.range(n)).rows for n in (0, 3)] == [0, 3]
+    assert not counted
+    assert load_isolated(spark, "scratch_ns", "loaded", lambda: spark.range(2), write=append_rows).rows == 5
+    assert counted == ["scratch_ns.loaded"]
+
+
 def test_silver_load_is_repeatable_and_append_doubles(spark):
     folder = data_dir("sf0.001")
     first = {r.table_name: (r.status, r.rows) for r in loads.load_silver(spark, folder).collect()}
