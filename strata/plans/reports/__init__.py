@@ -196,10 +196,10 @@ def report_customer_sales(fact: DataFrame, dim_customers: DataFrame) -> DataFram
 
 def report_sales_by_month(fact: DataFrame) -> DataFrame:
     """Amount, units and distinct orders per order month, category and country."""
-    groups = [_month("order_date").alias("order_month"), "category", "country"]
-    orders = fact.groupBy(*groups, "order_number").agg(_total("sales_amount").alias("amount"), _total("quantity").alias("units"))
-    return orders.groupBy("order_month", "category", "country").agg(
-        F.sum("amount").alias("sales_amount"), F.sum("units").alias("quantity"), F.count("order_number").alias("orders")
+    # The filter leaves out nothing that counts; with it, Spark sums amounts apart from the order numbers, which then travel alone.
+    orders = F.expr("count(DISTINCT order_number) FILTER (WHERE order_number IS NOT NULL)")
+    return fact.groupBy(_month("order_date").alias("order_month"), "category", "country").agg(
+        _total("sales_amount").alias("sales_amount"), _total("quantity").alias("quantity"), orders.alias("orders")
     )
 
 

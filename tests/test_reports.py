@@ -92,6 +92,17 @@ def test_months_and_shipping(spark):
     assert {tuple(r) for r in reports.report_shipping_times(fact).collect()} == {(may, "DE", 4, 3, 1, 2, 9), (may, None, 1, 0, 0, None, None)}
 
 
+def test_amounts_are_summed_apart_from_order_numbers(spark):
+    """Amounts shrink to a row for each group before they are exchanged; an order counts once, a missing number not at all."""
+    fact = spark.createDataFrame(
+        [("S1", DAY, 5, 1, "Parts", "DE"), ("S1", DAY, 5, 1, "Parts", "DE"), (None, DAY, 2, None, "Parts", "DE")],
+        "order_number string, order_date date, sales_amount int, quantity int, category string, country string",
+    )
+    found = reports.report_sales_by_month(fact)
+    assert "Expand" in found._jdf.queryExecution().optimizedPlan().toString()
+    assert [tuple(r) for r in found.collect()] == [(dt.date(2024, 5, 1), "Parts", "DE", 12, 2, 1)]
+
+
 def test_star_reports_count_every_fact(spark):
     folder = data_dir("sf0.01")
     fact = reports.sales_with_attributes(spark, folder)
